@@ -49,31 +49,59 @@ TIMESTAMP_PATTERN = (
 )
 
 
+_SEP = "\u0001"
+# The eight captured fields, written out between separators by one regex replacement.
+_CANONICAL = "".join(f"{_SEP}${i}" for i in range(1, 9))
+
+
+def _timestamp_from_parts(parts: Column, has_sep: Column) -> Column:
+    """Build the instant from the eight captured fields (see :func:`parse_timestamp`)."""
+    matched = (F.size(parts) == 9) & ~has_sep
+
+    def part(i: int) -> Column:
+        return F.nullif(F.try_element_at(parts, F.lit(i + 1)), F.lit(""))
+
+    year = part(1).try_cast("int")
+    month = F.coalesce(part(2), F.lit("1")).try_cast("int")
+    day = F.coalesce(part(3), F.lit("1")).try_cast("int")
+    hour = F.coalesce(part(4), F.lit("0")).try_cast("int")
+    minute = F.coalesce(part(5), F.lit("0")).try_cast("int")
+    second = F.coalesce(part(6), F.lit("0")).try_cast("int")
+    micros = F.rpad(F.substring(F.coalesce(part(7), F.lit("")), 1, 6), 6, "0")
+    seconds = F.concat(second.cast("string"), F.lit("."), micros).try_cast("decimal(16,6)")
+    zone = F.coalesce(part(8), F.lit("UTC"))
+    as_utc = F.try_make_timestamp(year, month, day, hour, minute, seconds, F.lit("UTC"))
+    off_h = F.substring(zone, 2, 2).try_cast("bigint")
+    off_m = F.substring(zone, 5, 2).try_cast("bigint")
+    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1)).cast("bigint")
+    shifted = F.timestamp_micros(F.unix_micros(as_utc) - sign * (off_h * 60 + off_m) * F.lit(60_000_000).cast("bigint"))
+    is_offset = zone.startswith("+") | zone.startswith("-")
+    ts = (
+        F.when((zone == "UTC") | (zone == "Z"), as_utc)
+        .when(is_offset, F.when((off_h < 24) & (off_m < 60), shifted))
+        .otherwise(F.try_make_timestamp(year, month, day, hour, minute, seconds, zone))
+    )
+    # make_timestamp rolls second 60 into the next minute; treat it as impossible instead.
+    return F.when(matched & (second < 60), ts)
+
+
 def parse_timestamp(c: ColumnLike) -> Column:
     """Parse scrape-time text into a TIMESTAMP (an instant).
 
     Surrounding white space is ignored. A missing month or day means the first, a missing
     time midnight, and a missing zone UTC. Impossible dates, a time without a date and any
     other text give NULL. The result does not depend on the session time zone.
+
+    The text is matched once: a single replacement writes the captured fields between
+    separators, and a one-element ``transform`` binds that result so the fields are read
+    from it without matching again. The wall-clock time is built as UTC, a fixed offset is
+    applied by arithmetic, and only region names (``Europe/Paris``) pay for a zone lookup.
+    Derive year and month from a column holding this result, not from the expression again.
     """
     text = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    matched = text.rlike(TIMESTAMP_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.nullif(F.regexp_extract(text, TIMESTAMP_PATTERN, i), F.lit(""))
-
-    year = part(1).cast("int")
-    month = F.coalesce(part(2), F.lit("1")).cast("int")
-    day = F.coalesce(part(3), F.lit("1")).cast("int")
-    hour = F.coalesce(part(4), F.lit("0")).cast("int")
-    minute = F.coalesce(part(5), F.lit("0")).cast("int")
-    second = F.coalesce(part(6), F.lit("0")).cast("int")
-    micros = F.rpad(F.substring(F.coalesce(part(7), F.lit("")), 1, 6), 6, "0")
-    seconds = F.concat(second.cast("string"), F.lit("."), micros).cast("decimal(16,6)")
-    zone = F.coalesce(part(8), F.lit("UTC"))
-    ts = F.try_make_timestamp(year, month, day, hour, minute, seconds, zone)
-    # make_timestamp rolls second 60 into the next minute; treat it as impossible instead.
-    return F.when(matched & (second < 60), ts)
+    parts = F.split(F.regexp_replace(text, TIMESTAMP_PATTERN, _CANONICAL), _SEP)
+    bound = F.array(F.struct(parts.alias("p"), (F.instr(text, _SEP) > 0).alias("s")))
+    return F.element_at(F.transform(bound, lambda r: _timestamp_from_parts(r["p"], r["s"])), 1)
 
 
 def utc_date(ts: ColumnLike) -> Column:

@@ -31,9 +31,9 @@ def month_replacement_report(existing: DataFrame, batch: DataFrame, raw: DataFra
     """Per crawl month in either the stored layer or the batch: rows before and after, and raw files."""
     before = existing.groupBy("crawl_year", "crawl_month").agg(F.count(F.lit(1)).alias("rows_before"))
     in_batch = batch.groupBy("crawl_year", "crawl_month").agg(F.count(F.lit(1)).alias("batch_rows"))
-    ts = parse_timestamp("collected_at")
     files = (
-        raw.select("source_file", utc_year(ts).alias("crawl_year"), utc_month(ts).alias("crawl_month"))
+        raw.select("source_file", parse_timestamp("collected_at").alias("_ts"))
+        .select("source_file", utc_year("_ts").alias("crawl_year"), utc_month("_ts").alias("crawl_month"))
         .groupBy("crawl_year", "crawl_month")
         .agg(F.countDistinct("source_file").alias("files"))
     )

@@ -46,12 +46,12 @@ def parse_listing_numbers(raw: DataFrame) -> DataFrame:
 def parse_collection_time(raw: DataFrame) -> DataFrame:
     """How each distinct non-NULL scrape-time text reads as a timestamp and crawl month."""
     texts = raw.select(F.col("collected_at").alias("collected_at_text")).where(F.col("collected_at_text").isNotNull()).distinct()
-    ts = parse_timestamp("collected_at_text")
-    return texts.select(
+    parsed = texts.select("collected_at_text", parse_timestamp("collected_at_text").alias("collected_at"))
+    return parsed.select(
         "collected_at_text",
-        ts.alias("collected_at"),
-        utc_year(ts).alias("crawl_year"),
-        utc_month(ts).alias("crawl_month"),
+        "collected_at",
+        utc_year("collected_at").alias("crawl_year"),
+        utc_month("collected_at").alias("crawl_month"),
     )
 
 

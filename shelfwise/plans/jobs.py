@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import layers
+from shelfwise.operators.checks import broken_rules
 from shelfwise.operators.cleaning import clean_raw_rows
 from shelfwise.operators.star import audit_star_keys as audit_keys
 from shelfwise.operators.star import dim_date, dim_product, row_counts, split_star
@@ -132,6 +133,37 @@ UNION ALL SELECT 'fact_sales', COUNT(*) FROM c
 """
 
 
+def check_cleaned_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the cleaned layer whose derived columns disagree with their base columns, one per rule."""
+    return broken_rules(_stored(spark, data_dir))
+
+
+CHECK_CLEANED_FEATURES_SQL = """
+SELECT product_name, collected_at, rule FROM (
+  SELECT product_name, collected_at, 'discount_amount' AS rule,
+         CASE WHEN discount_amount IS NULL OR (listed_price - current_discounted_price) IS NULL
+              THEN NOT (discount_amount IS NULL AND (listed_price - current_discounted_price) IS NULL)
+              ELSE abs(discount_amount - (listed_price - current_discounted_price))
+                   > 1e-9 * greatest(abs(discount_amount), abs(listed_price - current_discounted_price)) END AS bad
+  FROM transformed_listings
+  UNION ALL
+  SELECT product_name, collected_at, 'discount_flag',
+         coalesce(discount_flag <> CASE WHEN discount_amount > 0 THEN 1 ELSE 0 END, true) FROM transformed_listings
+  UNION ALL
+  SELECT product_name, collected_at, 'rating_bucket',
+         rating_bucket IS DISTINCT FROM CASE WHEN rating >= 4.5 THEN 'Excellent' WHEN rating >= 3.5 THEN 'Good'
+                                             WHEN rating >= 2.5 THEN 'Average' ELSE 'Poor' END FROM transformed_listings
+  UNION ALL
+  SELECT product_name, collected_at, 'about_product_length',
+         about_product_length IS DISTINCT FROM length(about_product) FROM transformed_listings
+  UNION ALL
+  SELECT product_name, collected_at, 'crawl_period',
+         crawl_year IS DISTINCT FROM year(collected_at) OR crawl_month IS DISTINCT FROM month(collected_at)
+  FROM transformed_listings
+) AS checks WHERE bad
+"""
+
+
 # --- star schema and warehouse --------------------------------------------------------------
 
 

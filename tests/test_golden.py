@@ -115,3 +115,17 @@ def test_header_collision_is_an_error(spark):
     df = spark.createDataFrame([("a", "b")], ["Product Name", "product_name"])
     with pytest.raises(ValueError):
         normalize_headers(df)
+
+
+def test_cleaned_features_consistent_and_broken_rows_found(spark, cleaned):
+    from shelfwise.operators.checks import assert_consistent, broken_rules
+
+    assert broken_rules(cleaned).count() == 0
+    assert_consistent(cleaned)
+    tampered = cleaned.withColumn(
+        "discount_flag", F.when(F.col("product_name") == "Desk", F.lit(1)).otherwise(F.col("discount_flag"))
+    ).withColumn("crawl_month", F.when(F.col("crawl_month") == 9, F.lit(10)).otherwise(F.col("crawl_month")))
+    rules = sorted(r.rule for r in broken_rules(tampered).collect())
+    assert rules == ["crawl_period", "crawl_period", "discount_flag"]
+    with pytest.raises(ValueError):
+        assert_consistent(tampered)

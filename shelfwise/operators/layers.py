@@ -6,7 +6,7 @@ ones, all other months stay. The undated rows form one group that is replaced as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import parse_timestamp, utc_month, utc_year
@@ -67,3 +67,18 @@ def upsert_product_dimension(existing_pairs: DataFrame, incoming_pairs: DataFram
     cond = [inc.product_name.eqNullSafe(seen._n), inc.category.eqNullSafe(seen._c)]
     new = inc.join(seen, cond, "left_anti")
     return old.withColumn("origin", F.lit("existing")).unionByName(new.withColumn("origin", F.lit("new")))
+
+
+def append_new_pairs(spark: SparkSession, dimension_path: str, incoming_pairs: DataFrame) -> DataFrame:
+    """Append to the stored dimension only the (name, category) pairs it does not hold yet.
+
+    Stored pairs are never rewritten or removed, so running the same delivery twice appends
+    nothing the second time. Returns the pairs that were appended.
+    """
+    stored = spark.read.parquet(dimension_path).select(*DIM_PRODUCT_COLUMNS)
+    merged = upsert_product_dimension(stored, incoming_pairs)
+    new = merged.where(F.col("origin") == "new").select(*DIM_PRODUCT_COLUMNS)
+    # Materialize before appending: the anti-join reads the folder being appended to.
+    new = new.checkpoint(eager=True)
+    new.write.mode("append").parquet(dimension_path)
+    return new

@@ -9,6 +9,8 @@ from shelfwise.operators.cleaning import clean_raw_rows
 from shelfwise.operators.reports import monthly_snapshot
 from shelfwise.plans.duck_sql import cleaned_sql, number_sql, timestamp_sql, trimmed_lines_sql
 from shelfwise.schema import NUMERIC_COLUMNS, PARSED_FIELDS, RAW_COLUMNS
+from shelfwise.session import work_dir
+from shelfwise.sources.files import write_table
 from shelfwise.sources.tables import read_table
 
 RAW_TABLE = "listing_rows"
@@ -70,8 +72,13 @@ COLUMN_QUALITY_PROFILE_SQL = " UNION ALL ".join(
 
 
 def quarantine_unparseable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unparseable values grouped by file, field and text."""
-    return ops.quarantine_unparseable_rows(raw_rows(spark, data_dir))
+    """Unparseable values grouped by file, field and text, written to their own table and read back.
+
+    The rows themselves stay in the cleaned layer with NULLs, as the cleaning job leaves them.
+    """
+    path = f"{work_dir(spark, 'quarantine')}/quarantined_values"
+    write_table(ops.quarantine_unparseable_rows(raw_rows(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 QUARANTINE_UNPARSEABLE_ROWS_SQL = " UNION ALL ".join(

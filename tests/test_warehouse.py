@@ -65,3 +65,21 @@ def test_no_python_evaluation_in_plans(spark, sf001):
 
 def test_top_k_uses_take_ordered(spark, sf001):
     assert "TakeOrderedAndProject" in _plan(reports.product_popularity(spark, sf001))
+
+
+def test_dimension_append_is_idempotent(spark, sf001, tmp_path):
+    from shelfwise.operators.cleaning import clean_raw_rows
+    from shelfwise.operators.layers import append_new_pairs
+    from shelfwise.operators.star import dim_product
+
+    path = str(tmp_path / "dim_product")
+    stored = dim_product(read_table(spark, sf001, "transformed_listings"))
+    stored.write.parquet(path)
+    before = stored.count()
+    incoming = dim_product(clean_raw_rows(read_table(spark, sf001, "listing_rows")))
+    added = append_new_pairs(spark, path, incoming).count()
+    after = spark.read.parquet(path)
+    assert after.count() == before + added
+    assert after.distinct().count() == after.count()
+    assert append_new_pairs(spark, path, incoming).count() == 0
+    assert spark.read.parquet(path).count() == before + added

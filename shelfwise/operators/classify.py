@@ -56,9 +56,7 @@ class TitleModel:
         )
         scored = shared.withColumn("_score", F.col("prior_log") - F.col("n") * F.col("denom_log") + F.col("_s"))
         best = scored.groupBy("title").agg(F.max(F.struct("_score", "label")).getField("label").alias("label"))
-        fallback = unseen.join(best, "title", "left_anti").withColumn("_k", F.lit(1)).join(
-            F.broadcast(self.top_label.withColumn("_k", F.lit(1))), "_k"
-        ).select("title", "label")
+        fallback = unseen.join(best, "title", "left_anti").select("title", self.top_label.scalar().alias("label"))
         predicted = remembered.unionByName(best).unionByName(fallback).withColumnRenamed("label", "predicted")
         return titles.join(predicted, "title", "left")
 
@@ -84,15 +82,13 @@ def fit(train: DataFrame) -> TitleModel:
     word_counts = train.select("label", F.explode(_words()).alias("word")).groupBy("label", "word").agg(
         F.count(F.lit(1)).alias("c")
     )
-    vocab = word_counts.agg(F.countDistinct("word").alias("_v")).withColumn("_k", F.lit(1))
+    vocab = word_counts.agg(F.countDistinct("word")).scalar()
     totals = word_counts.groupBy("label").agg(F.sum("c").alias("_words"))
     priors = train.groupBy("label").agg(F.count(F.lit(1)).alias("_rows"))
-    all_rows = train.agg(F.count(F.lit(1)).alias("_all")).withColumn("_k", F.lit(1))
+    all_rows = train.agg(F.count(F.lit(1))).scalar()
     labels = (
         priors.join(totals, "label", "left")
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(vocab), "_k")
-        .join(F.broadcast(all_rows), "_k")
+        .withColumns({"_v": vocab, "_all": all_rows})
         .select(
             "label",
             F.log(F.col("_rows") / F.col("_all")).alias("prior_log"),
@@ -124,8 +120,7 @@ def fill_missing_categories(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     judged = model.predict(test.select("title", "label"))
     seen = model.memory.select("title").withColumn("_seen", F.lit(True))
-    top = model.top_label.withColumnRenamed("label", "_top").withColumn("_k", F.lit(1))
-    judged = judged.join(seen, "title", "left").withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k")
+    judged = judged.join(seen, "title", "left").withColumn("_top", model.top_label.scalar())
     hit = (F.col("predicted") == F.col("label")).cast("int")
     metrics = judged.agg(
         F.count(F.lit(1)).alias("heldout_rows"),

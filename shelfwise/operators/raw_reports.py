@@ -174,12 +174,9 @@ def approx_top_titles(raw: DataFrame, support: float = 0.01) -> DataFrame:
         F.col("title").isNotNull() & (F.col("title") != "")
     )
     counts = titled.groupBy("title").agg(F.count(F.lit(1)).alias("rows"))
-    total = titled.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
-    return (
-        counts.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
-        .where(F.col("rows") > F.lit(support) * F.col("_n"))
-        .select("title", "rows", (F.col("rows") / F.col("_n")).cast("double").alias("share"))
+    total = titled.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("rows") > F.lit(support) * total).select(
+        "title", "rows", (F.col("rows") / total).cast("double").alias("share")
     )
 
 

@@ -11,8 +11,8 @@ Design notes for large inputs:
   windows run on per-(name, time) aggregates.
 * Top-k uses ``orderBy(...).limit(k)`` (a take-ordered plan, no global sort); ranks within a
   category use ``row_number`` with a filter, which Spark limits per partition before the shuffle.
-* Grand totals for shares come from a one-row aggregate joined with an explicit broadcast;
-  its size is one row by construction.
+* Grand totals for shares and the latest months are scalar subqueries: one small job whose
+  single value is inlined into the plan, with no join.
 """
 
 from __future__ import annotations
@@ -35,9 +35,8 @@ def _nulls(order: str, col: str, nulls: str, ascending: bool) -> Column:
 
 
 def _with_total(df: DataFrame, count_col: str, total_name: str = "_total") -> DataFrame:
-    """Attach the sum of ``count_col`` over all rows as a column, via a one-row broadcast join."""
-    total = df.agg(F.sum(count_col).alias(total_name)).withColumn("_k", F.lit(1))
-    return df.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").drop("_k")
+    """Attach the sum of ``count_col`` over all rows as a column (a scalar subquery, no join)."""
+    return df.withColumn(total_name, df.agg(F.sum(count_col)).scalar())
 
 
 def _avg(col: str) -> Column:
@@ -588,21 +587,10 @@ def products_gone_in_latest_month(cleaned: DataFrame) -> DataFrame:
     """Names seen in the month before the latest crawl month but not in the latest one."""
     rows = _named_months(cleaned).withColumn("_mk", F.col("crawl_year") * 100 + F.col("crawl_month"))
     per_name_month = rows.groupBy("product_name", "_mk").agg(F.max("collected_at").alias("_t"))
-    months = per_name_month.select("_mk").distinct().withColumn("_k", F.lit(1))
-    latest = months.agg(F.max("_mk").alias("_latest")).withColumn("_k", F.lit(1))
-    # One-row tables: the latest month, then (prior, latest).
-    bounds = (
-        months.join(F.broadcast(latest), "_k")
-        .where(F.col("_mk") < F.col("_latest"))
-        .agg(F.max("_mk").alias("_prior"), F.max("_latest").alias("_latest"))
-        .where(F.col("_prior").isNotNull())
-        .withColumn("_k", F.lit(1))
-    )
-    tagged = (
-        per_name_month.withColumn("_k", F.lit(1))
-        .join(F.broadcast(bounds), "_k")
-        .where(F.col("_mk").isin(F.col("_prior"), F.col("_latest")))
-    )
+    months = per_name_month.select("_mk").distinct()
+    latest = months.agg(F.max("_mk")).scalar()
+    prior = months.where(F.col("_mk") < latest).agg(F.max("_mk")).scalar()
+    tagged = per_name_month.where(F.col("_mk").isin(prior, latest)).withColumns({"_prior": prior, "_latest": latest})
     per_name = tagged.groupBy("product_name").agg(
         F.max(F.when(F.col("_mk") == F.col("_prior"), 1)).alias("_in_prior"),
         F.max(F.when(F.col("_mk") == F.col("_latest"), 1)).alias("_in_latest"),

@@ -1,7 +1,7 @@
 """Price and rating segments for reporting.
 
 Rows are placed in a price quartile band (quartile edges from an approximate quantile over all
-priced rows, a one-row table) crossed with their rating bucket. Unpriced rows form band 0.
+priced rows, computed once as a scalar subquery) crossed with their rating bucket. Unpriced rows form band 0.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 def price_rating_segments(cleaned: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """One row per (price band, rating bucket): rows, price range and means of price and rating."""
     p = "current_discounted_price"
-    edges = cleaned.agg(F.percentile_approx(p, [0.25, 0.5, 0.75], accuracy).alias("_q")).withColumn("_k", F.lit(1))
-    tagged = cleaned.withColumn("_k", F.lit(1)).join(F.broadcast(edges), "_k")
+    edges = cleaned.agg(F.percentile_approx(p, [0.25, 0.5, 0.75], accuracy)).scalar()
+    tagged = cleaned.withColumn("_q", edges)
     band = (
         F.when(F.col(p).isNull(), 0)
         .when(F.col(p) <= F.col("_q")[0], 1)

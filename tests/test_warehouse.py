@@ -83,3 +83,27 @@ def test_dimension_append_is_idempotent(spark, sf001, tmp_path):
     assert after.distinct().count() == after.count()
     assert append_new_pairs(spark, path, incoming).count() == 0
     assert spark.read.parquet(path).count() == before + added
+
+
+def _query_functions():
+    import inspect
+
+    from shelfwise.plans import events, raw
+
+    out = []
+    for mod in (reports, raw, events):
+        for name, fn in vars(mod).items():
+            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == mod.__name__:
+                if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
+                    out.append((mod.__name__.rsplit(".", 1)[1], name))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("module,name", _query_functions())
+def test_plans_have_no_cross_joins_or_python(spark, data_root, module, name):
+    import importlib
+
+    fn = getattr(importlib.import_module(f"shelfwise.plans.{module}"), name)
+    plan = _plan(fn(spark, f"{data_root}/sf0.001"))
+    for bad in ("NestedLoop", "Cartesian", "EvalPython", "PythonUDF"):
+        assert bad not in plan, bad

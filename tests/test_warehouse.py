@@ -107,3 +107,19 @@ def test_plans_have_no_cross_joins_or_python(spark, data_root, module, name):
     plan = _plan(fn(spark, f"{data_root}/sf0.001"))
     for bad in ("NestedLoop", "Cartesian", "EvalPython", "PythonUDF"):
         assert bad not in plan, bad
+
+
+def test_clustered_fact_is_bucketed_by_name(spark, sf001):
+    from shelfwise.operators.star import fact_sales
+    from shelfwise.sources.warehouse import create_database, write_clustered_fact
+
+    db = f"wh_{uuid.uuid4().hex[:8]}"
+    create_database(spark, db)
+    write_clustered_fact(fact_sales(read_table(spark, sf001, "transformed_listings")), f"{db}.fact_clustered", 4)
+    info = {r.col_name.strip(): (r.data_type or "").strip() for r in spark.sql(f"DESCRIBE TABLE EXTENDED {db}.fact_clustered").collect()}
+    assert info["Num Buckets"] == "4"
+    assert "product_name" in info["Bucket Columns"]
+    assert "crawl_year" in info["Sort Columns"]
+    t = spark.table(f"{db}.fact_clustered")
+    plan = t.groupBy("product_name").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan

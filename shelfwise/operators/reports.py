@@ -653,3 +653,71 @@ def price_change_events(cleaned: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Pricing trends
+# ---------------------------------------------------------------------------
+
+
+def price_volatility_by_product(cleaned: DataFrame, min_observations: int = 2) -> DataFrame:
+    """Spread of each product's discounted price over all its priced observations.
+
+    One row per name with at least ``min_observations`` priced rows: observations, min, max,
+    mean and sample standard deviation of the price, and the coefficient of variation
+    (standard deviation over mean; NULL when the mean is 0).
+    """
+    p = "current_discounted_price"
+    stats = (
+        cleaned.where(F.col("product_name").isNotNull() & F.col(p).isNotNull())
+        .groupBy("product_name")
+        .agg(
+            F.count(F.lit(1)).alias("observations"),
+            F.min(p).alias("min_price"),
+            F.max(p).alias("max_price"),
+            _avg(p).alias("avg_price"),
+            F.stddev_samp(p).alias("stddev_price"),
+        )
+        .where(F.col("observations") >= min_observations)
+    )
+    return stats.withColumn(
+        "coefficient_of_variation", F.when(F.col("avg_price") != 0, F.col("stddev_price") / F.col("avg_price"))
+    )
+
+
+def category_monthly_share(cleaned: DataFrame) -> DataFrame:
+    """Each category's share of a crawl month's rows, in percent to 2 places (undated rows form one month)."""
+    cells = cleaned.groupBy("crawl_year", "crawl_month", "category").agg(F.count(F.lit(1)).alias("rows"))
+    totals = cells.groupBy("crawl_year", "crawl_month").agg(F.sum("rows").alias("_month_rows"))
+    totals = totals.withColumnRenamed("crawl_year", "_y").withColumnRenamed("crawl_month", "_m")
+    joined = cells.join(
+        totals, [cells.crawl_year.eqNullSafe(totals._y), cells.crawl_month.eqNullSafe(totals._m)]
+    ).drop("_y", "_m")
+    return joined.select(
+        "crawl_year",
+        "crawl_month",
+        "category",
+        "rows",
+        F.round(F.lit(100.0) * F.col("rows") / F.col("_month_rows"), 2).alias("pct_share"),
+    )
+
+
+def monthly_discount_trend(cleaned: DataFrame) -> DataFrame:
+    """Per crawl month: rows, discounted rows, their share, and the mean percentage discount."""
+    usable = (F.col("listed_price") > 0) & F.col("current_discounted_price").isNotNull()
+    return (
+        cleaned.groupBy("crawl_year", "crawl_month")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(F.col("discount_flag") == 1, 1)).alias("discounted_rows"),
+            F.avg(F.when(usable, discount_pct())).alias("avg_discount_pct"),
+        )
+        .select(
+            "crawl_year",
+            "crawl_month",
+            "rows",
+            "discounted_rows",
+            (F.col("discounted_rows") / F.col("rows")).cast("double").alias("discount_rate"),
+            "avg_discount_pct",
+        )
+    )

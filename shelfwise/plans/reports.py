@@ -562,3 +562,47 @@ SELECT product_name, collected_at, previous_price, price,
        CASE WHEN previous_price <> 0 THEN (price - previous_price) / previous_price * 100 END AS change_pct
 FROM l WHERE previous_price IS NOT NULL AND price <> previous_price
 """
+
+
+# --- pricing trends ---------------------------------------------------------------------
+
+
+def price_volatility_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price spread per product name over its priced observations."""
+    return ops.price_volatility_by_product(cleaned_layer(spark, data_dir))
+
+
+PRICE_VOLATILITY_BY_PRODUCT_SQL = """
+SELECT product_name, COUNT(*) AS observations, MIN(current_discounted_price) AS min_price,
+       MAX(current_discounted_price) AS max_price, AVG(current_discounted_price) AS avg_price,
+       stddev_samp(current_discounted_price) AS stddev_price,
+       CASE WHEN AVG(current_discounted_price) <> 0
+            THEN stddev_samp(current_discounted_price) / AVG(current_discounted_price) END AS coefficient_of_variation
+FROM transformed_listings WHERE product_name IS NOT NULL AND current_discounted_price IS NOT NULL
+GROUP BY product_name HAVING COUNT(*) >= 2
+"""
+
+
+def category_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category mix of each crawl month."""
+    return ops.category_monthly_share(cleaned_layer(spark, data_dir))
+
+
+CATEGORY_MONTHLY_SHARE_SQL = """
+SELECT crawl_year, crawl_month, category, COUNT(*) AS "rows",
+       ROUND(100.0::DOUBLE * COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY crawl_year, crawl_month), 2) AS pct_share
+FROM transformed_listings GROUP BY crawl_year, crawl_month, category
+"""
+
+
+def monthly_discount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how deeply listings are discounted, month by month."""
+    return ops.monthly_discount_trend(cleaned_layer(spark, data_dir))
+
+
+MONTHLY_DISCOUNT_TREND_SQL = f"""
+SELECT crawl_year, crawl_month, COUNT(*) AS "rows", COUNT(*) FILTER (WHERE discount_flag = 1) AS discounted_rows,
+       (COUNT(*) FILTER (WHERE discount_flag = 1))::DOUBLE / COUNT(*) AS discount_rate,
+       AVG({_PCT}) FILTER (WHERE {_USABLE}) AS avg_discount_pct
+FROM transformed_listings GROUP BY crawl_year, crawl_month
+"""

@@ -31,7 +31,11 @@ def fact_sales(cleaned: DataFrame) -> DataFrame:
 
 
 def split_star(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """All three star tables, dimensions first."""
+    """All three star tables, dimensions first. A missing input column is a ValueError."""
+    needed = dict.fromkeys(DIM_PRODUCT_COLUMNS + FACT_COLUMNS)
+    missing = [c for c in needed if c not in cleaned.columns]
+    if missing:
+        raise ValueError(f"cleaned layer lacks columns needed by the star: {missing}")
     return {"dim_product": dim_product(cleaned), "dim_date": dim_date(cleaned), "fact_sales": fact_sales(cleaned)}
 
 

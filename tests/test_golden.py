@@ -129,3 +129,17 @@ def test_cleaned_features_consistent_and_broken_rows_found(spark, cleaned):
     assert rules == ["crawl_period", "crawl_period", "discount_flag"]
     with pytest.raises(ValueError):
         assert_consistent(tampered)
+
+
+def test_star_needs_its_columns(cleaned):
+    with pytest.raises(ValueError, match="category"):
+        split_star(cleaned.drop("category"))
+
+
+def test_month_filter_prunes_partitions(spark, cleaned, tmp_path):
+    layer = str(tmp_path / "transformed")
+    write_partitioned(cleaned, layer)
+    df = read_cleaned(spark, layer).where((F.col("crawl_year") == 2025) & (F.col("crawl_month") == 8))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(crawl_year" in plan and "(crawl_month#" in plan
+    assert df.count() == 3

@@ -28,6 +28,7 @@ def brute_force_pairs(names, threshold=0.8):
 
 
 def test_near_duplicates_match_brute_force_on_built_rows(spark):
+    # Made-up titles for the test, with case and spacing variants, blanks and NULL.
     names = [
         "red cotton shirt large size new", "red cotton shirt large size", "Red  Cotton shirt LARGE size new",
         "blue mug", "blue mug big", "a b c d e f g h i j", "a b c d e f g h i k", "a b c d e f g h i",

@@ -21,8 +21,11 @@ def normalized_title(c: str = "product_name"):
 
 
 def item_code_links(raw: DataFrame) -> DataFrame:
-    """Distinct (item_code, title) pairs from rows whose URL holds '/dp/'; title may be NULL."""
-    url = trim_spaces("product_url")
+    """Distinct (item_code, title) pairs from rows whose URL holds '/dp/'; title may be NULL.
+
+    The item code is the URL text after the first '/dp/' up to '?' or the end, as given.
+    """
+    url = F.col("product_url")
     rows = raw.where(url.contains("/dp/")).select(
         F.regexp_extract(url, r"/dp/([^?]*)", 1).alias("item_code"),
         normalized_title().alias("title"),

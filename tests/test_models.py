@@ -94,9 +94,9 @@ def test_identity_resolution_matches_union_find(spark, sf001):
     got = {r.item_code: (r.product_group, r.group_size) for r in product_identity_resolution(raw).collect()}
     links = [
         (r[0], r[1])
-        for r in raw.where(F.trim("product_url").contains("/dp/"))
+        for r in raw.where(F.col("product_url").contains("/dp/"))
         .select(
-            F.regexp_extract(F.trim("product_url"), r"/dp/([^?]*)", 1),
+            F.regexp_extract("product_url", r"/dp/([^?]*)", 1),
             F.lower(F.regexp_replace(F.trim("product_name"), r"(?U)\s+", " ")),
         )
         .collect()

@@ -158,3 +158,37 @@ def test_approximate_aggregates_within_bounds(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_segments_cover_every_row_once(spark, sf001):
+    from shelfwise.operators.segments import price_rating_segments
+
+    df = read_table(spark, sf001, "transformed_listings")
+    seg = price_rating_segments(df).collect()
+    assert sum(r.rows for r in seg) == df.count()
+    assert len({r.segment for r in seg}) == len(seg)
+    by_band = {}
+    for r in seg:
+        if r.price_band > 0:
+            lo, hi = by_band.get(r.price_band, (math.inf, -math.inf))
+            by_band[r.price_band] = (min(lo, r.min_price), max(hi, r.max_price))
+    bands = sorted(by_band)
+    assert all(by_band[a][1] <= by_band[b][0] for a, b in zip(bands, bands[1:]))
+    assert all(r.min_price is None for r in seg if r.price_band == 0)
+
+
+def test_stratified_sample_is_uniform_over_rows(spark):
+    # Built rows: two categories, one of them with exact copies; each row should be chosen
+    # about equally often across seeds.
+    data = [("a", i) for i in range(200)] + [("b", i % 10) for i in range(100)]
+    df = spark.createDataFrame(data, "category string, v int").repartition(4).cache()
+    hits = Counter()
+    seeds = range(12)
+    for seed in seeds:
+        for r in stratified_sample(df, "category", 0.1, seed=seed).collect():
+            hits[(r.category, r.v < 100 if r.category == "a" else r.v < 5)] += 1
+    # Each half of each category holds half its rows, so it should get about half the picks.
+    for cat, size in (("a", 20), ("b", 10)):
+        low, high = hits[(cat, True)], hits[(cat, False)]
+        assert low + high == size * len(seeds)
+        assert abs(low - high) <= 0.35 * size * len(seeds)

@@ -123,3 +123,18 @@ def test_clustered_fact_is_bucketed_by_name(spark, sf001):
     t = spark.table(f"{db}.fact_clustered")
     plan = t.groupBy("product_name").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_fact_dimension_join_needs_no_shuffle(spark, sf001):
+    db = f"wh_{uuid.uuid4().hex[:8]}"
+    create_star_tables(spark, db, buckets=4)
+    reload_star(spark, split_star(read_table(spark, sf001, "transformed_listings")), db)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = spark.table(f"{db}.fact_sales").join(spark.table(f"{db}.dim_product"), "product_name")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        count = joined.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert count > 0

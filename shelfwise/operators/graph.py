@@ -46,18 +46,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         hub_min = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         pulled = edges.join(hub_min, "hub").groupBy("node").agg(F.min("hub_label").alias("pulled"))
+        # Materialized once: it feeds both sides of the pointer jump below.
         stepped = labels.join(pulled, "node", "left").select(
-            "node", F.least("label", F.coalesce("pulled", "label")).alias("label")
-        )
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("pulled", "label")).alias("label")
+        ).checkpoint()
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = stepped.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
+            "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -6,6 +6,9 @@ setting: bad input gives NULL.
 
 from __future__ import annotations
 
+from functools import lru_cache
+from zoneinfo import available_timezones
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +57,12 @@ _SEP = "\u0001"
 _CANONICAL = "".join(f"{_SEP}${i}" for i in range(1, 9))
 
 
+@lru_cache(maxsize=1)
+def _known_regions() -> tuple[str, ...]:
+    """Region names of the IANA time-zone database (for example ``Europe/Paris``)."""
+    return tuple(sorted(z for z in available_timezones() if "/" in z))
+
+
 def _timestamp_from_parts(parts: Column, has_sep: Column) -> Column:
     """Build the instant from the eight captured fields (see :func:`parse_timestamp`)."""
     matched = (F.size(parts) == 9) & ~has_sep
@@ -76,10 +85,11 @@ def _timestamp_from_parts(parts: Column, has_sep: Column) -> Column:
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1)).cast("bigint")
     shifted = F.timestamp_micros(F.unix_micros(as_utc) - sign * (off_h * 60 + off_m) * F.lit(60_000_000).cast("bigint"))
     is_offset = zone.startswith("+") | zone.startswith("-")
+    # Unknown region names would make the zone lookup raise, so only known ones reach it.
     ts = (
         F.when((zone == "UTC") | (zone == "Z"), as_utc)
         .when(is_offset, F.when((off_h < 24) & (off_m < 60), shifted))
-        .otherwise(F.try_make_timestamp(year, month, day, hour, minute, seconds, zone))
+        .when(zone.isin(*_known_regions()), F.try_make_timestamp(year, month, day, hour, minute, seconds, zone))
     )
     # make_timestamp rolls second 60 into the next minute; treat it as impossible instead.
     return F.when(matched & (second < 60), ts)

@@ -143,3 +143,25 @@ def test_month_filter_prunes_partitions(spark, cleaned, tmp_path):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(crawl_year" in plan and "(crawl_month#" in plan
     assert df.count() == 3
+
+
+def test_quoted_multiline_values_and_rename(spark, tmp_path):
+    # Made-up delivery: a description with an embedded line break and quotes, and a title
+    # column under another header name.
+    text = (
+        'Title,Category,Current/Discounted Price,Listed Price,Rating,Number of Reviews,Collected At,About Product,'
+        'Product URL,Image URL\n'
+        'Kettle,Home,$20.00,$25.00,4.0,12,2025-07-01 08:00:00,"Fast ""boil""\nSteel",u9,i9\n'
+    )
+    (tmp_path / "d.csv").write_text(text, encoding="utf-8")
+    raw = read_raw_csv(spark, str(tmp_path / "d.csv"), multiLine=True, escape='"')
+    row = clean_listings(raw, rename={"title": "product_name"}).collect()[0]
+    assert row.product_name == "Kettle"
+    assert row.about_product == 'Fast "boil"\nSteel' and row.about_product_length == 17
+    assert (row.crawl_year, row.crawl_month, row.discount_amount, row.discount_flag) == (2025, 7, 5.0, 1)
+
+
+def test_infer_schema_is_opt_in(spark, tmp_path):
+    (tmp_path / "n.csv").write_text("Listed Price\n10000000\n", encoding="utf-8")
+    assert dict(read_raw_csv(spark, str(tmp_path / "n.csv")).dtypes)["Listed Price"] == "string"
+    assert dict(read_raw_csv(spark, str(tmp_path / "n.csv"), infer_schema=True).dtypes)["Listed Price"] == "int"

@@ -138,3 +138,13 @@ def test_fact_dimension_join_needs_no_shuffle(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
     assert count > 0
+
+
+def test_reload_from_curated_folder(spark, sf001, tmp_path):
+    root = str(tmp_path / "curated")
+    write_star(split_star(read_table(spark, sf001, "transformed_listings")), root)
+    db = f"wh_{uuid.uuid4().hex[:8]}"
+    create_star_tables(spark, db)
+    reload_star(spark, root, db)
+    counts = dict(tuple(r) for r in star_row_counts(spark, db).collect())
+    assert counts["fact_sales"] == read_table(spark, sf001, "transformed_listings").count()

@@ -21,7 +21,13 @@ from shelfwise.schema import CLEANED_COLUMNS, FACT_COLUMNS
 from shelfwise.session import work_dir
 from shelfwise.sources.files import read_cleaned, read_star, write_partitioned, write_star
 from shelfwise.sources.tables import read_table
-from shelfwise.sources.warehouse import create_star_tables, register_curated, reload_star, star_row_counts
+from shelfwise.sources.warehouse import (
+    create_database,
+    create_star_tables,
+    register_curated,
+    reload_star,
+    star_row_counts,
+)
 
 log = logging.getLogger(__name__)
 
@@ -225,8 +231,13 @@ def split_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 SPLIT_STAR_SCHEMA_SQL = f"SELECT {', '.join(FACT_COLUMNS)} FROM transformed_listings"
 
 
-def load_warehouse(spark: SparkSession, curated_root: str, database: str) -> DataFrame:
-    """Register the curated folders, create the star tables if absent and reload them."""
+def load_warehouse(spark: SparkSession, curated_root: str, database: str, location: str | None = None) -> DataFrame:
+    """Register the curated folders, create the star tables if absent and reload them.
+
+    ``location`` places a new database's managed tables; by default the session's warehouse
+    folder is used.
+    """
+    create_database(spark, database, location)
     register_curated(spark, curated_root, database)
     create_star_tables(spark, database)
     reload_star(spark, read_star(spark, curated_root), database)
@@ -241,7 +252,7 @@ def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the curated star from the cleaned layer and fully reload the warehouse tables."""
     root = work_dir(spark, "load_warehouse_tables")
     build_star(spark, _stored(spark, data_dir), f"{root}/curated")
-    return load_warehouse(spark, f"{root}/curated", _database("warehouse"))
+    return load_warehouse(spark, f"{root}/curated", _database("warehouse"), f"{root}/warehouse")
 
 
 LOAD_WAREHOUSE_TABLES_SQL = """
@@ -263,5 +274,5 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     layer = run_cleaning(spark, _raw(spark, data_dir), layer_path)
     build_star(spark, layer, f"{root}/curated")
     database = _database("warehouse")
-    load_warehouse(spark, f"{root}/curated", database)
+    load_warehouse(spark, f"{root}/curated", database, f"{root}/warehouse")
     return spark.table(f"{database}.fact_sales")

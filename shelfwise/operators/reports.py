@@ -24,7 +24,7 @@ from shelfwise.functions.features import contains_marker, discount_pct
 from shelfwise.schema import BEST_SELLER_MARKER, SPONSORED_MARKER
 
 
-def _nulls(order: str, col: str, nulls: str, ascending: bool) -> Column:
+def _nulls(col: str, nulls: str, ascending: bool) -> Column:
     """Sort key for ``col``; ``nulls`` is "last", "first" or "largest" (NULL above every value)."""
     c = F.col(col)
     if nulls == "largest":
@@ -52,7 +52,7 @@ def product_popularity(fact: DataFrame, k: int = 10, nulls: str = "last") -> Dat
     """The ``k`` most reviewed fact rows; a product can repeat. Ties break on name ascending."""
     return (
         fact.select("product_name", "number_of_reviews")
-        .orderBy(_nulls("o", "number_of_reviews", nulls, False), F.col("product_name").asc_nulls_last())
+        .orderBy(_nulls("number_of_reviews", nulls, False), F.col("product_name").asc_nulls_last())
         .limit(k)
     )
 
@@ -133,8 +133,8 @@ def price_extremes(fact: DataFrame, k: int = 10, nulls: str = "last") -> DataFra
     """The ``k`` dearest and the ``k`` cheapest rows by discounted price, without a side label."""
     cols = fact.select("product_name", "current_discounted_price")
     name = F.col("product_name").asc_nulls_last()
-    dear = cols.orderBy(_nulls("o", "current_discounted_price", nulls, False), name).limit(k)
-    cheap = cols.orderBy(_nulls("o", "current_discounted_price", nulls, True), name).limit(k)
+    dear = cols.orderBy(_nulls("current_discounted_price", nulls, False), name).limit(k)
+    cheap = cols.orderBy(_nulls("current_discounted_price", nulls, True), name).limit(k)
     return dear.unionByName(cheap)
 
 

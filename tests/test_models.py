@@ -15,12 +15,15 @@ from shelfwise.sources.tables import read_table
 
 
 def brute_force_pairs(names, threshold=0.8):
+    from fractions import Fraction
+
+    t = Fraction(threshold).limit_denominator(1000)
     sets = {frozenset(w for w in n.lower().split()) for n in names if n is not None}
     sets = [s for s in sets if s]
     out = {}
     for a, b in itertools.combinations(sets, 2):
         j = len(a & b) / len(a | b)
-        if j >= threshold - 1e-12 and len(a & b) * 5 >= len(a | b) * 4:
+        if Fraction(len(a & b), len(a | b)) >= t:
             ta, tb = " ".join(sorted(a)), " ".join(sorted(b))
             ta, tb = min(ta, tb), max(ta, tb)
             out[(ta, tb)] = j
@@ -192,3 +195,34 @@ def test_stratified_sample_is_uniform_over_rows(spark):
         low, high = hits[(cat, True)], hits[(cat, False)]
         assert low + high == size * len(seeds)
         assert abs(low - high) <= 0.35 * size * len(seeds)
+
+
+def test_near_duplicates_random_titles_match_brute_force(spark):
+    # Made-up titles: a skewed vocabulary and many edited copies, so pairs sit on both sides
+    # of the threshold and share frequent words.
+    rnd = __import__("random").Random(3)
+    vocab = [f"w{i}" for i in range(60)]
+    weights = [1.0 / (i + 1) for i in range(60)]
+    bases = [rnd.choices(vocab, weights, k=rnd.randint(2, 12)) for _ in range(120)]
+    names = []
+    for words in bases:
+        names.append(" ".join(words))
+        for _ in range(rnd.randint(0, 3)):
+            edited = list(words)
+            op = rnd.random()
+            if op < 0.4 and len(edited) > 1:
+                edited.pop(rnd.randrange(len(edited)))
+            elif op < 0.8:
+                edited.insert(rnd.randrange(len(edited) + 1), rnd.choice(vocab))
+            else:
+                edited[rnd.randrange(len(edited))] = rnd.choice(vocab).upper()
+            names.append(" ".join(edited))
+    df = spark.createDataFrame([(n,) for n in names], "product_name string")
+    got = {(r.title_a, r.title_b): r.similarity for r in near_duplicate_titles(df).collect()}
+    want = brute_force_pairs(names)
+    assert len(want) > 50
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k]) for k in want)
+    for threshold in (0.5, 0.9):
+        got_t = {(r.title_a, r.title_b) for r in near_duplicate_titles(df, threshold).collect()}
+        assert got_t == set(brute_force_pairs(names, threshold))

@@ -226,3 +226,28 @@ def test_near_duplicates_random_titles_match_brute_force(spark):
     for threshold in (0.5, 0.9):
         got_t = {(r.title_a, r.title_b) for r in near_duplicate_titles(df, threshold).collect()}
         assert got_t == set(brute_force_pairs(names, threshold))
+
+
+def test_identity_resolution_random_chains_match_union_find(spark):
+    # Made-up listing rows: codes linked through shared titles, including long chains and
+    # titles that differ only in case and spacing.
+    rnd = __import__("random").Random(9)
+    rows = []
+    for chain in range(15):
+        length = rnd.randint(1, 40)
+        codes = [f"C{chain:02d}{i:03d}" for i in range(length)]
+        rnd.shuffle(codes)
+        for i in range(length - 1):
+            title = f"Title {chain} {i}"
+            rows.append((title, f"https://shop.example/dp/{codes[i]}?ref={i}"))
+            rows.append(("  " + title.upper().replace(" ", "   ") + " ", f"https://shop.example/dp/{codes[i + 1]}"))
+        rows.append((None, f"https://shop.example/dp/{codes[-1]}"))
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "product_name string, product_url string")
+    got = {r.item_code: (r.product_group, r.group_size) for r in product_identity_resolution(df).collect()}
+    links = []
+    for name, url in rows:
+        code = url.split("/dp/", 1)[1].split("?", 1)[0]
+        title = None if name is None else " ".join(name.strip(" ").split()).lower() or None
+        links.append((code, title))
+    assert got == union_find_groups(links)

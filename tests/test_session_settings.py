@@ -1,4 +1,5 @@
-"""Results do not depend on the session time zone: instants, days and months are taken in UTC."""
+"""Results do not depend on session settings: the time zone (instants, days and months are
+taken in UTC), ANSI mode or adaptive execution."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,3 +34,35 @@ def test_same_instants_in_another_session_zone(spark, data_root, module, name):
     cols = ", ".join(f"epoch_us({c}) AS {c}" if c in ts_cols else f'"{c}"' for c in df.columns)
     sql = getattr(mod, name.upper() + "_SQL")
     assert_same_rows(got, duck_rows(duck(data_dir), f"SELECT {cols} FROM ({sql}) AS q"))
+
+
+SETTINGS = [
+    {"spark.sql.ansi.enabled": "false"},
+    {"spark.sql.adaptive.enabled": "false"},
+]
+OTHER_CASES = [
+    (raw, "raw_to_monthly_snapshot"),
+    (raw, "column_quality_profile"),
+    (reports, "best_seller_trends"),
+    (reports, "price_change_events"),
+    (jobs, "replace_cleaned_months"),
+]
+
+
+@pytest.mark.parametrize("settings", SETTINGS, ids=lambda s: ",".join(f"{k}={v}" for k, v in s.items()))
+def test_same_results_under_other_session_settings(spark, data_root, settings):
+    data_dir = f"{data_root}/sf0.001"
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        results = {name: rows_of(getattr(mod, name)(spark, data_dir).toPandas()) for mod, name in OTHER_CASES}
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    con = duck(data_dir)
+    for mod, name in OTHER_CASES:
+        assert_same_rows(results[name], duck_rows(con, getattr(mod, name.upper() + "_SQL")))

@@ -189,3 +189,28 @@ def first_line_sources(raw: DataFrame) -> DataFrame:
     return first
 
 
+
+
+def redelivered_lines_per_file(raw: DataFrame) -> DataFrame:
+    """Per delivered file: its rows and distinct trimmed lines, and how many of those lines had
+    already arrived in an earlier file (earlier by landing time, then key).
+
+    Each distinct line's first file is found with one grouped minimum; the per-file counts
+    then come from per-(file, line) groups, so repeated lines cost one record per group.
+    """
+    lines = trimmed_lines(raw, keep=("source_file", "file_modified_at"))
+    per_file_line = lines.groupBy("source_file", *RAW_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n"), F.max("file_modified_at").alias("_landed")
+    )
+    first = per_file_line.groupBy(*RAW_COLUMNS).agg(
+        F.min(F.struct("_landed", "source_file")).getField("source_file").alias("_first")
+    )
+    cond = [per_file_line[c].eqNullSafe(first[c]) for c in RAW_COLUMNS]
+    tagged = per_file_line.join(first, cond).select(
+        per_file_line["source_file"], per_file_line["n"], (per_file_line["source_file"] != first["_first"]).alias("_seen")
+    )
+    return tagged.groupBy("source_file").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_lines"),
+        F.count(F.when(F.col("_seen"), 1)).alias("redelivered_lines"),
+    ).withColumn("redelivered_share", (F.col("redelivered_lines") / F.col("distinct_lines")).cast("double"))

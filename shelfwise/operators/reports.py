@@ -721,3 +721,20 @@ def monthly_discount_trend(cleaned: DataFrame) -> DataFrame:
             "avg_discount_pct",
         )
     )
+
+
+def listing_completeness_by_category(cleaned: DataFrame) -> DataFrame:
+    """Per category: rows and the share of rows missing each of price, listed price, rating,
+    review count, scrape time and description (NULL after cleaning)."""
+    fields = {
+        "missing_price": "current_discounted_price",
+        "missing_listed_price": "listed_price",
+        "missing_rating": "rating",
+        "missing_reviews": "number_of_reviews",
+        "missing_collected_at": "collected_at",
+        "missing_description": "about_product",
+    }
+    aggs = [F.count(F.lit(1)).alias("rows")] + [
+        F.avg(F.col(col).isNull().cast("double")).alias(name) for name, col in fields.items()
+    ]
+    return cleaned.groupBy("category").agg(*aggs)

@@ -172,3 +172,19 @@ SELECT crawl_year, crawl_month, COUNT(*) AS total_products, AVG(rating) AS avg_r
 FROM ({cleaned_sql()}) AS cleaned GROUP BY crawl_year, crawl_month
 ORDER BY crawl_year ASC NULLS LAST, crawl_month ASC NULLS LAST
 """
+
+
+def redelivered_lines_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, the lines that an earlier file had already delivered."""
+    return ops.redelivered_lines_per_file(raw_rows(spark, data_dir))
+
+
+REDELIVERED_LINES_PER_FILE_SQL = f"""
+WITH l AS ({trimmed_lines_sql(keep=("source_file", "file_modified_at"))}),
+g AS (SELECT source_file, {", ".join(RAW_COLUMNS)}, COUNT(*) AS n, MAX(file_modified_at) AS landed
+      FROM l GROUP BY source_file, {", ".join(RAW_COLUMNS)}),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY {", ".join(RAW_COLUMNS)} ORDER BY landed, source_file) AS rn FROM g)
+SELECT source_file, SUM(n) AS "rows", COUNT(*) AS distinct_lines, COUNT(*) FILTER (WHERE rn > 1) AS redelivered_lines,
+       (COUNT(*) FILTER (WHERE rn > 1))::DOUBLE / COUNT(*) AS redelivered_share
+FROM r GROUP BY source_file
+"""

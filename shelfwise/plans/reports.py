@@ -606,3 +606,20 @@ SELECT crawl_year, crawl_month, COUNT(*) AS "rows", COUNT(*) FILTER (WHERE disco
        AVG({_PCT}) FILTER (WHERE {_USABLE}) AS avg_discount_pct
 FROM transformed_listings GROUP BY crawl_year, crawl_month
 """
+
+
+def listing_completeness_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rows missing each key field, per category."""
+    return ops.listing_completeness_by_category(cleaned_layer(spark, data_dir))
+
+
+LISTING_COMPLETENESS_BY_CATEGORY_SQL = """
+SELECT category, COUNT(*) AS "rows",
+       AVG(CAST(current_discounted_price IS NULL AS DOUBLE)) AS missing_price,
+       AVG(CAST(listed_price IS NULL AS DOUBLE)) AS missing_listed_price,
+       AVG(CAST(rating IS NULL AS DOUBLE)) AS missing_rating,
+       AVG(CAST(number_of_reviews IS NULL AS DOUBLE)) AS missing_reviews,
+       AVG(CAST(collected_at IS NULL AS DOUBLE)) AS missing_collected_at,
+       AVG(CAST(about_product IS NULL AS DOUBLE)) AS missing_description
+FROM transformed_listings GROUP BY category
+"""

@@ -464,7 +464,7 @@ def names_in_several_categories(cleaned: DataFrame) -> DataFrame:
         pairs.groupBy("product_name")
         .agg(
             F.count(F.lit(1)).alias("categories"),
-            F.array_sort(F.collect_list("category")).alias("category_list"),
+            F.sort_array(F.collect_list("category")).alias("category_list"),
             F.sum("n").cast("bigint").alias("rows"),
         )
         .where(F.col("categories") >= 2)

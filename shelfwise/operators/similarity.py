@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 def word_sets(df: DataFrame, col: str = "product_name") -> DataFrame:
     """Distinct word sets: ``words`` (sorted, distinct), ``title`` (words joined by one space), ``n``."""
-    words = F.array_sort(F.array_distinct(F.array_remove(F.split(F.lower(col), r"(?U)\s+"), "")))
+    words = F.sort_array(F.array_distinct(F.array_remove(F.split(F.lower(col), r"(?U)\s+"), "")))
     sets = df.select(words.alias("words")).where(F.size("words") > 0).distinct()
     return sets.select("words", F.array_join("words", " ").alias("title"), F.size("words").alias("n"))
 
@@ -31,7 +31,7 @@ def near_duplicate_titles(df: DataFrame, threshold: float = 0.8, col: str = "pro
     tokens = sets.select("title", "words", "n", F.explode("words").alias("w")).join(freq, "w")
     # Prefix length n - ceil(t * n) + 1, in integers.
     prefix_len = F.col("n") - F.floor((F.col("n") * num + (den - 1)) / den) + 1
-    ranked = tokens.groupBy("title", "words", "n").agg(F.array_sort(F.collect_list(F.struct("df", "w"))).alias("_ordered"))
+    ranked = tokens.groupBy("title", "words", "n").agg(F.sort_array(F.collect_list(F.struct("df", "w"))).alias("_ordered"))
     prefixes = ranked.select(
         "title", "words", "n", F.explode(F.slice("_ordered", 1, prefix_len.cast("int"))).alias("_t")
     ).select("title", "words", "n", F.col("_t.w").alias("w"))

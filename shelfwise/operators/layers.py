@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import parse_timestamp, utc_month, utc_year
 from shelfwise.schema import CLEANED_COLUMNS, DIM_PRODUCT_COLUMNS
+from shelfwise.session import shared_root
 
 
 def batch_months(batch: DataFrame) -> DataFrame:
@@ -75,6 +76,7 @@ def append_new_pairs(spark: SparkSession, dimension_path: str, incoming_pairs: D
     Stored pairs are never rewritten or removed, so running the same delivery twice appends
     nothing the second time. Returns the pairs that were appended.
     """
+    shared_root(spark)
     stored = spark.read.parquet(dimension_path).select(*DIM_PRODUCT_COLUMNS)
     merged = upsert_product_dimension(stored, incoming_pairs)
     new = merged.where(F.col("origin") == "new").select(*DIM_PRODUCT_COLUMNS)

@@ -148,3 +148,10 @@ def test_reload_from_curated_folder(spark, sf001, tmp_path):
     reload_star(spark, root, db)
     counts = dict(tuple(r) for r in star_row_counts(spark, db).collect())
     assert counts["fact_sales"] == read_table(spark, sf001, "transformed_listings").count()
+
+
+def test_full_refresh_refuses_overlong_names(spark, data_root):
+    from shelfwise.plans import jobs
+
+    with pytest.raises(ValueError, match="too long for the warehouse"):
+        jobs.full_refresh_run(spark, f"{data_root}/sf0.001")

@@ -84,9 +84,17 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 2, blocks: int = 5, buc
     pairs = small.join(other, ["choice", "bits"]).where((F.col("id") < F.col("b")) & (differing <= max_bits))
 
     large = shared.where(F.col("size") > bucket_size).select("id", "fingerprint").distinct()
-    reach = [_signed(sum(1 << k for k in flips)) for n in range((max_bits + 1) // 2 + 1) for flips in combinations(range(64), n)]
-    met = large.select("id", F.explode(F.transform(F.array(*reach), lambda m: F.col("fingerprint").bitwiseXOR(m))).alias("value"))
-    first = met.groupBy("value").agg(F.min("id").alias("b"), F.count("*").alias("size")).where("size > 1")
+    reach = F.array(
+        *(
+            F.struct(F.lit(n).alias("flips"), _signed(sum(1 << k for k in flips)).alias("mask"))
+            for n in range((max_bits + 1) // 2 + 1)
+            for flips in combinations(range(64), n)
+        )
+    )
+    met = large.select("id", "fingerprint", F.explode(reach).alias("r"))
+    met = met.select("id", "r.flips", F.col("fingerprint").bitwiseXOR(F.col("r.mask")).alias("value"))
+    # If max_bits is odd, two fingerprints may not both be at the larger distance from where they meet.
+    first = met.where(F.col("flips") <= max_bits // 2).groupBy("value").agg(F.min("id").alias("b"))
     through = met.join(first, "value").where("id <> b")
     return pairs.select(F.col("id").alias("a"), "b").unionByName(through.select(F.col("id").alias("a"), "b")).distinct()
 

@@ -48,10 +48,13 @@ def parse_number(c: ColumnLike) -> Column:
 TIMESTAMP_PATTERN = (
     r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?"
     r"(?:[ T](\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.(\d+))?)?)?"
-    r" ?(Z|UTC|[+-]\d{2}:\d{2}|[A-Za-z][A-Za-z0-9_+-]*(?:/[A-Za-z0-9_+-]+)+)?$"
+    r" ?(Z|UTC|[+-]\d{2}:\d{2}|[A-Za-z][A-Za-z0-9_+-]*(?:/[A-Za-z0-9_+-]+)*)?$"
 )
 
 
+#: Names that some zone databases list and Java's zone lookup rejects.
+NOT_IN_JAVA = frozenset({"Factory", "ROC", "localtime", "posixrules"})
+
 _SEP = "\u0001"
 # The eight captured fields, written out between separators by one regex replacement.
 _CANONICAL = "".join(f"{_SEP}${i}" for i in range(1, 9))
@@ -59,8 +62,8 @@ _CANONICAL = "".join(f"{_SEP}${i}" for i in range(1, 9))
 
 @lru_cache(maxsize=1)
 def _known_regions() -> tuple[str, ...]:
-    """Region names of the IANA time-zone database (for example ``Europe/Paris``)."""
-    return tuple(sorted(z for z in available_timezones() if "/" in z))
+    """Region names of the IANA time-zone database that Java knows too (``Europe/Paris``, ``Japan``, ``GMT``)."""
+    return tuple(sorted(available_timezones() - NOT_IN_JAVA))
 
 
 def _timestamp_from_parts(parts: Column, has_sep: Column) -> Column:

@@ -33,17 +33,18 @@ def item_code_links(raw: DataFrame) -> DataFrame:
     return rows.withColumn("title", F.when(F.col("title") != "", F.col("title"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node of a bipartite graph with the smallest node of its component.
 
     ``nodes`` has column ``node``; ``edges`` has ``node`` and ``hub`` (here: a title). Two
-    nodes are connected when they share a hub, transitively.
+    nodes are connected when they share a hub, transitively. Labels only ever become smaller, so the
+    rounds end by themselves once none changes.
     """
     spark = nodes.sparkSession
     shared_root(spark)
     edges = edges.select("node", "hub").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         hub_min = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         pulled = edges.join(hub_min, "hub").groupBy("node").agg(F.min("hub_label").alias("pulled"))
         # Materialized once: it feeds both sides of the pointer jump below.
@@ -56,10 +57,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         ).checkpoint()
         labels = jumped.select("node", "label")
         if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels
+            return labels
 
 
 def product_identity_resolution(raw: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.features import contains_marker, discount_pct
+from shelfwise.operators.joins import salted_join
 from shelfwise.schema import BEST_SELLER_MARKER, SPONSORED_MARKER
 
 
@@ -396,12 +397,14 @@ def category_median_prices(cleaned: DataFrame) -> DataFrame:
 
 
 def approx_category_price_quantiles(cleaned: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate quartiles of discounted price per category (rank error about n / ``accuracy``)."""
+    """Approximate quartiles of discounted price per category (rank error about n / ``accuracy``).
+
+    A category without prices has NULL quartiles.
+    """
     q = F.percentile_approx("current_discounted_price", [0.25, 0.5, 0.75], accuracy)
     return (
         cleaned.groupBy("category")
         .agg(F.count("current_discounted_price").alias("priced_rows"), q.alias("_q"))
-        .where(F.col("priced_rows") > 0)
         .select("category", "priced_rows", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
     )
 
@@ -417,15 +420,15 @@ def approx_distinct_products_per_month(cleaned: DataFrame, rsd: float = 0.01) ->
 def price_outliers_by_category(cleaned: DataFrame, fence: float = 3.0) -> DataFrame:
     """Rows whose discounted price lies beyond ``fence`` interquartile ranges from its category's quartiles.
 
-    Quartiles interpolate linearly at position p * (n - 1). Per-category quartiles are a small
-    table joined back to the rows; adaptive execution broadcasts it when it is small.
+    Quartiles interpolate linearly at position p * (n - 1). They are joined back to the rows with
+    salted keys, so a category with very many rows is spread over many tasks.
     """
     p = "current_discounted_price"
     quart = cleaned.groupBy(F.col("category").alias("_cat")).agg(
         F.percentile(p, 0.25).alias("q1"), F.percentile(p, 0.75).alias("q3")
     ).where(F.col("q1").isNotNull())
     rows = cleaned.where(F.col(p).isNotNull()).select("product_name", "category", p)
-    joined = rows.join(quart, rows.category.eqNullSafe(quart._cat)).select("product_name", "category", p, "q1", "q3")
+    joined = salted_join(rows, quart, "category", "_cat").select("product_name", "category", p, "q1", "q3")
     iqr = F.col("q3") - F.col("q1")
     side = F.when(F.col(p) < F.col("q1") - F.lit(fence) * iqr, F.lit("low")).when(
         F.col(p) > F.col("q3") + F.lit(fence) * iqr, F.lit("high")
@@ -619,32 +622,65 @@ def review_growth_by_product(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _with_previous(points: DataFrame, value: str) -> DataFrame:
+    """Add ``previous``: the product's ``value`` at its time before (NULL at its first time).
+
+    ``points`` has one row per ``product_name`` and ``collected_at``, and ``value`` is never NULL. To
+    keep one very frequent product from landing in a single task, the timeline is cut into UTC
+    days: the previous time is found inside each (product, day) slice, and for the first time of a
+    slice it is the last time of the product's previous non-empty day, taken from a small per-day
+    summary.
+    """
+    points = points.withColumn("_day", F.floor(F.unix_micros("collected_at") / F.lit(86_400_000_000)))
+    in_day = Window.partitionBy("product_name", "_day").orderBy("collected_at")
+    points = points.withColumn("_prev", F.lag(value).over(in_day))
+    days = points.groupBy("product_name", "_day").agg(F.max_by(value, "collected_at").alias("_last"))
+    by_day = Window.partitionBy("product_name").orderBy("_day")
+    days = days.withColumn("_carry", F.lag("_last").over(by_day)).select("product_name", "_day", "_carry")
+    joined = points.join(days, ["product_name", "_day"])
+    return joined.withColumn("previous", F.coalesce("_prev", "_carry")).drop("_day", "_prev", "_carry")
+
+
+def product_category_history(cleaned: DataFrame) -> DataFrame:
+    """Periods during which each product name was listed under one category, one of them current.
+
+    A name's category at a time is the smallest, in lower case, of its rows at exactly that time. A
+    period starts where the category differs from the one before, and ends where the next starts. A
+    name without any row that has both category and time gets one undated, current period.
+    """
+    named = cleaned.where(F.col("product_name").isNotNull()).withColumn("category", F.lower("category"))
+    dated = F.col("category").isNotNull() & F.col("collected_at").isNotNull()
+    points = named.where(dated).groupBy("product_name", "collected_at").agg(F.min("category").alias("category"))
+    starts = _with_previous(points, "category").where(~F.col("category").eqNullSafe(F.col("previous")))
+    following = F.lead("collected_at").over(Window.partitionBy("product_name").orderBy("collected_at"))
+    periods = starts.select("product_name", "category", F.col("collected_at").alias("valid_from"), following.alias("valid_to"))
+    undated = (
+        named.groupBy("product_name")
+        .agg(F.min("category").alias("category"), F.count(F.when(dated, 1)).alias("_dated"))
+        .where(F.col("_dated") == 0)
+        .select("product_name", "category", *(F.lit(None).cast("timestamp").alias(c) for c in ("valid_from", "valid_to")))
+    )
+    return periods.unionByName(undated).withColumn("is_current", F.col("valid_to").isNull())
+
+
 def price_change_events(cleaned: DataFrame) -> DataFrame:
-    """Times at which a product's mean discounted price differs from its price at the previous time.
+    """Times at which a product's discounted price differs from its price at the previous time.
 
-    A product's price at a time is the mean over its rows at exactly that time. To keep one
-    very frequent product from landing in a single task, the timeline is cut into UTC days:
-    the previous time is found inside each (product, day) slice, and for the first time of a
-    slice it is the last time of the product's previous non-empty day, taken from a small
-    per-day summary.
+    A product's price at a time is the mean over its rows at exactly that time. A mean of doubles
+    carries a rounding error, so prices within a relative 1e-9 of each other count as equal.
     """
     p = "current_discounted_price"
+    price = F.when(F.min(p) == F.max(p), F.min(p)).otherwise(F.avg(p))
     points = (
         cleaned.where(F.col("product_name").isNotNull() & F.col("collected_at").isNotNull() & F.col(p).isNotNull())
         .groupBy("product_name", "collected_at")
-        .agg(F.avg(p).alias("price"))
-        .withColumn("_day", F.floor(F.unix_micros("collected_at") / F.lit(86_400_000_000)))
+        .agg(price.alias("price"))
     )
-    in_day = Window.partitionBy("product_name", "_day").orderBy("collected_at")
-    points = points.withColumn("_prev", F.lag("price").over(in_day))
-    days = points.groupBy("product_name", "_day").agg(F.max_by("price", "collected_at").alias("_last"))
-    by_day = Window.partitionBy("product_name").orderBy("_day")
-    days = days.withColumn("_carry", F.lag("_last").over(by_day)).select("product_name", "_day", "_carry")
-    joined = points.join(days, ["product_name", "_day"])
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    rounding = F.lit(1e-9) * F.greatest(F.abs("price"), F.abs("previous_price"))
     return (
-        joined.select("product_name", "collected_at", prev.alias("previous_price"), "price")
-        .where(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price")))
+        _with_previous(points, "price")
+        .select("product_name", "collected_at", F.col("previous").alias("previous_price"), "price")
+        .where(F.abs(F.col("price") - F.col("previous_price")) > rounding)
         .withColumn(
             "change_pct",
             F.when(
@@ -660,12 +696,12 @@ def price_change_events(cleaned: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def price_volatility_by_product(cleaned: DataFrame, min_observations: int = 2) -> DataFrame:
+def price_volatility_by_product(cleaned: DataFrame) -> DataFrame:
     """Spread of each product's discounted price over all its priced observations.
 
-    One row per name with at least ``min_observations`` priced rows: observations, min, max,
-    mean and sample standard deviation of the price, and the coefficient of variation
-    (standard deviation over mean; NULL when the mean is 0).
+    One row per name with a priced row: observations, min, max, mean and sample standard deviation
+    of the price (NULL for a single observation), and the coefficient of variation (standard
+    deviation over mean; NULL when the mean is 0).
     """
     p = "current_discounted_price"
     stats = (
@@ -678,7 +714,6 @@ def price_volatility_by_product(cleaned: DataFrame, min_observations: int = 2) -
             _avg(p).alias("avg_price"),
             F.stddev_samp(p).alias("stddev_price"),
         )
-        .where(F.col("observations") >= min_observations)
     )
     return stats.withColumn(
         "coefficient_of_variation", F.when(F.col("avg_price") != 0, F.col("stddev_price") / F.col("avg_price"))

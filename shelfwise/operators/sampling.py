@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.joins import salted_join
+
 BUCKETS = 1024
 
 
@@ -23,6 +25,10 @@ def _cat_join(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
     return left.join(r, left[col].eqNullSafe(r["_cat"])).drop("_cat")
 
 
+def _row_join(rows: DataFrame, per_category: DataFrame, col: str) -> DataFrame:
+    return salted_join(rows, per_category.withColumnRenamed(col, "_cat"), col, "_cat").drop("_cat")
+
+
 def stratified_sample(df: DataFrame, by: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Exactly ceil(fraction * n) rows per value of ``by`` (NULL is one group), uniformly at random."""
     cols = df.columns
@@ -32,7 +38,7 @@ def stratified_sample(df: DataFrame, by: str, fraction: float = 0.01, seed: int
     slack = F.col("_k") + F.lit(4.0) * F.sqrt(F.col("_k")) + F.lit(16.0)
     stats = stats.withColumn("_p", F.least(F.lit(1.0), slack / F.col("_n")))
 
-    first = _cat_join(keyed, stats, by).where(F.col("_u") < F.col("_p"))
+    first = _row_join(keyed, stats, by).where(F.col("_u") < F.col("_p"))
     found = first.groupBy(by).agg(F.count(F.lit(1)).alias("_c"))
     short = _cat_join(stats, found, by).where(F.col("_c") < F.col("_k")).select(by).withColumn("_redo", F.lit(True))
     stats = (
@@ -41,7 +47,7 @@ def stratified_sample(df: DataFrame, by: str, fraction: float = 0.01, seed: int
         .withColumn("_p", F.when(F.col("_redo"), F.lit(1.0)).otherwise(F.col("_p")))
         .drop("_redo")
     )
-    cand = _cat_join(keyed, stats, by).where(F.col("_u") < F.col("_p"))
+    cand = _row_join(keyed, stats, by).where(F.col("_u") < F.col("_p"))
     cand = cand.withColumn("_b", F.least(F.floor(F.col("_u") / F.col("_p") * BUCKETS), F.lit(BUCKETS - 1)))
 
     counts = cand.groupBy(by, "_b").agg(F.count(F.lit(1)).alias("_bc"))

@@ -11,15 +11,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import layers
+from shelfwise.operators import layers, reports
 from shelfwise.operators.checks import broken_rules
 from shelfwise.operators.cleaning import clean_raw_rows
 from shelfwise.operators.star import audit_star_keys as audit_keys
 from shelfwise.operators.star import dim_date, dim_product, row_counts, split_star
 from shelfwise.plans.duck_sql import cleaned_sql, timestamp_sql
+from shelfwise.plans.reports import standing_answers
 from shelfwise.schema import CLEANED_COLUMNS, FACT_COLUMNS
 from shelfwise.session import work_dir
-from shelfwise.sources.files import read_cleaned, read_star, write_partitioned, write_star
+from shelfwise.sources.files import read_cleaned, read_star, write_partitioned, write_star, write_unpartitioned
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.warehouse import (
     create_database,
@@ -46,9 +47,14 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_cleaning(spark: SparkSession, raw: DataFrame, layer_path: str) -> DataFrame:
     """Clean raw rows and write them into the month-partitioned layer at ``layer_path``.
 
-    Only the months present in this run are replaced. Returns the whole layer as stored.
+    Only the months present in this run are replaced. A delivery without scrape times has no months:
+    it replaces the whole folder, unpartitioned. Returns the whole layer as stored.
     """
-    write_partitioned(clean_raw_rows(raw), layer_path)
+    cleaned = clean_raw_rows(raw)
+    if "crawl_year" not in cleaned.columns:
+        write_unpartitioned(cleaned, layer_path)
+        return spark.read.parquet(layer_path)
+    write_partitioned(cleaned, layer_path)
     return read_cleaned(spark, layer_path)
 
 
@@ -79,6 +85,11 @@ UNION ALL SELECT {", ".join(CLEANED_COLUMNS)} FROM b
 """
 
 
+def answer_standing_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and merge the raw delivery, then answer the ten standing questions on the refreshed layer."""
+    return standing_answers(replace_cleaned_months(spark, data_dir))
+
+
 def month_replacement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl month: stored rows, rows after merging the new batch, and raw files."""
     raw = _raw(spark, data_dir)
@@ -215,11 +226,17 @@ UNION ALL SELECT 'fact_orphan_dates',
 
 
 def build_star(spark: SparkSession, layer: DataFrame, curated_root: str) -> dict[str, DataFrame]:
-    """Split a cleaned layer, overwrite the curated folders and return the curated tables as stored."""
+    """Split a cleaned layer, overwrite the curated folders and return the curated tables as stored.
+
+    Reports how many cleaned rows were read, and warns of rows whose derived columns disagree with
+    their base columns.
+    """
+    broken = {r["rule"]: r["count"] for r in broken_rules(layer).groupBy("rule").count().collect()}
+    if broken:
+        log.warning("the cleaned layer breaks feature rules (rows by rule): %s", broken)
+    print(f"cleaned rows read for the star: {layer.count()}")
     write_star(split_star(layer), curated_root)
-    curated = read_star(spark, curated_root)
-    log.info("star built from %d cleaned rows", curated["fact_sales"].count())
-    return curated
+    return read_star(spark, curated_root)
 
 
 def split_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,6 +261,28 @@ def load_warehouse(spark: SparkSession, curated_root: str, database: str, locati
     return star_row_counts(spark, database)
 
 
+def product_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dated product dimension, which has one current row per name, and return it as stored."""
+    path = f"{work_dir(spark, 'product_category_history')}/dim_product_history"
+    write_unpartitioned(reports.product_category_history(_stored(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+PRODUCT_CATEGORY_HISTORY_SQL = """
+WITH n AS (SELECT product_name, lower(category) AS category, collected_at FROM transformed_listings WHERE product_name IS NOT NULL),
+p AS (SELECT product_name, collected_at, MIN(category) AS category FROM n
+      WHERE category IS NOT NULL AND collected_at IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT *, LAG(category) OVER (PARTITION BY product_name ORDER BY collected_at) AS before FROM p),
+s AS (SELECT product_name, category, collected_at AS valid_from,
+             LEAD(collected_at) OVER (PARTITION BY product_name ORDER BY collected_at) AS valid_to
+      FROM l WHERE category IS DISTINCT FROM before)
+SELECT *, valid_to IS NULL AS is_current FROM s
+UNION ALL
+SELECT product_name, MIN(category), NULL, NULL, true FROM n GROUP BY product_name
+HAVING COUNT(CASE WHEN category IS NOT NULL AND collected_at IS NOT NULL THEN 1 END) = 0
+"""
+
+
 def _database(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 

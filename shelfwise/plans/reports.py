@@ -7,7 +7,10 @@ question joins the dimension.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import reports as ops
 from shelfwise.operators.star import dim_product, fact_sales
@@ -26,6 +29,39 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the ten standing questions --------------------------------------------------------
 
+ANSWER_COLUMNS = {
+    "question": "string", "product_name": "string", "number_of_reviews": "double", "category": "string",
+    "bestseller_count": "bigint", "rating_bucket": "string", "product_count": "bigint", "pct_share": "double",
+    "avg_discounted_price": "double", "avg_listed_price": "double", "discount_flag": "int", "listing_type": "string",
+    "avg_rating": "double", "avg_reviews": "double", "current_discounted_price": "double", "listed_price": "double",
+    "variants": "bigint", "avg_discount_pct": "double", "crawl_year": "int", "crawl_month": "int",
+    "total_products": "bigint", "avg_price": "double",
+}
+
+
+def standing_answers(cleaned: DataFrame) -> DataFrame:
+    """The answers to all ten questions over one cleaned layer, each row marked with its question.
+
+    Columns that an answer does not have are NULL.
+    """
+    fact, products = fact_sales(cleaned), dim_product(cleaned)
+    answers = {
+        "product_popularity": ops.product_popularity(fact),
+        "best_seller_trends": ops.best_seller_trends(fact, products),
+        "rating_distribution": ops.rating_distribution(fact),
+        "price_by_rating": ops.price_by_rating(fact),
+        "discount_effectiveness": ops.discount_effectiveness(fact),
+        "sponsored_vs_organic": ops.sponsored_vs_organic(fact, products),
+        "price_extremes": ops.price_extremes(fact),
+        "duplicate_listings": ops.duplicate_listings(fact),
+        "average_discount_pct": ops.average_discount_pct(fact),
+        "monthly_snapshot": ops.monthly_snapshot(fact),
+    }
+    marked = [df.withColumn("question", F.lit(name)) for name, df in answers.items()]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marked)
+    return together.select(*(F.col(c).cast(kind).alias(c) for c, kind in ANSWER_COLUMNS.items()))
+
+
 
 def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most reviewed fact rows."""
@@ -554,13 +590,15 @@ def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRICE_CHANGE_EVENTS_SQL = """
 WITH p AS (
-  SELECT product_name, collected_at, AVG(current_discounted_price) AS price FROM transformed_listings
+  SELECT product_name, collected_at,
+         CASE WHEN MIN(current_discounted_price) = MAX(current_discounted_price) THEN MIN(current_discounted_price)
+              ELSE AVG(current_discounted_price) END AS price FROM transformed_listings
   WHERE product_name IS NOT NULL AND collected_at IS NOT NULL AND current_discounted_price IS NOT NULL
   GROUP BY product_name, collected_at),
 l AS (SELECT *, LAG(price) OVER (PARTITION BY product_name ORDER BY collected_at) AS previous_price FROM p)
 SELECT product_name, collected_at, previous_price, price,
        CASE WHEN previous_price <> 0 THEN (price - previous_price) / previous_price * 100 END AS change_pct
-FROM l WHERE previous_price IS NOT NULL AND price <> previous_price
+FROM l WHERE abs(price - previous_price) > 1e-9 * greatest(abs(price), abs(previous_price))
 """
 
 
@@ -579,7 +617,7 @@ SELECT product_name, COUNT(*) AS observations, MIN(current_discounted_price) AS
        CASE WHEN AVG(current_discounted_price) <> 0
             THEN stddev_samp(current_discounted_price) / AVG(current_discounted_price) END AS coefficient_of_variation
 FROM transformed_listings WHERE product_name IS NOT NULL AND current_discounted_price IS NOT NULL
-GROUP BY product_name HAVING COUNT(*) >= 2
+GROUP BY product_name
 """
 
 

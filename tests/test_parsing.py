@@ -32,6 +32,9 @@ TIMES = [
     ("2025-08-01 10:00:00-03:00", dt.datetime(2025, 8, 1, 13, 0, tzinfo=UTC)),
     ("2025-08-01 10:00:00 UTC", dt.datetime(2025, 8, 1, 10, 0, tzinfo=UTC)),
     ("2025-08-01 10:00:00 Europe/Paris", dt.datetime(2025, 8, 1, 8, 0, tzinfo=UTC)),
+    ("2025-08-01 10:00:00 GMT", dt.datetime(2025, 8, 1, 10, 0, tzinfo=UTC)),
+    ("2025-08-01 10:00:00 Japan", dt.datetime(2025, 8, 1, 1, 0, tzinfo=UTC)),
+    ("2025-08-01 10:00:00 PM", None), ("2025-08-01 10:00:00 Factory", None),
     ("2025-08-01 10:00:00.123456", dt.datetime(2025, 8, 1, 10, 0, 0, 123456, tzinfo=UTC)),
     ("2025-8-1 9:5", dt.datetime(2025, 8, 1, 9, 5, tzinfo=UTC)),
     ("2025-08-01", dt.datetime(2025, 8, 1, tzinfo=UTC)),

@@ -109,35 +109,32 @@ def test_plans_have_no_cross_joins_or_python(spark, data_root, module, name):
         assert bad not in plan, bad
 
 
-def test_clustered_fact_is_bucketed_by_name(spark, sf001):
-    from shelfwise.operators.star import fact_sales
+def test_frequent_product_spans_several_sorted_files(spark, tmp_path):
     from shelfwise.sources.warehouse import create_database, write_clustered_fact
 
+    months = [(2024 + m // 12, m % 12 + 1) for m in range(18)]
+    rows = [("hot" if k % 3 == 0 else f"p{k % 500}", *months[k * 7 % 18]) for k in range(9000)]
+    fact = spark.createDataFrame(rows, "product_name string, crawl_year int, crawl_month int")
+    values = ("current_discounted_price", "listed_price", "rating", "number_of_reviews", "discount_amount")
+    fact = fact.withColumns({c: F.lit(1.0) for c in values} | {"discount_flag": F.lit(1), "rating_bucket": F.lit("Good")})
     db = f"wh_{uuid.uuid4().hex[:8]}"
-    create_database(spark, db)
-    write_clustered_fact(fact_sales(read_table(spark, sf001, "transformed_listings")), f"{db}.fact_clustered", 4)
-    info = {r.col_name.strip(): (r.data_type or "").strip() for r in spark.sql(f"DESCRIBE TABLE EXTENDED {db}.fact_clustered").collect()}
-    assert info["Num Buckets"] == "4"
-    assert "product_name" in info["Bucket Columns"]
-    assert "crawl_year" in info["Sort Columns"]
-    t = spark.table(f"{db}.fact_clustered")
-    plan = t.groupBy("product_name").count()._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange hashpartitioning" not in plan
-
-
-def test_fact_dimension_join_needs_no_shuffle(spark, sf001):
+    create_database(spark, db, str(tmp_path / "db"))
+    write_clustered_fact(fact, f"{db}.fact", files=8)
+    stored = spark.table(f"{db}.fact").withColumn("file", F.input_file_name())
+    assert stored.where("product_name = 'hot'").select("file").distinct().count() >= 2
+    assert stored.where("product_name = 'p1'").select("file").distinct().count() == 1
+    for file in stored.select("file").distinct().collect():
+        keys = [tuple(r) for r in spark.read.parquet(file[0]).select("product_name", "crawl_year", "crawl_month").collect()]
+        assert keys == sorted(keys)
+
+
+def test_registering_another_folder_serves_its_rows(spark, sf001, tmp_path):
+    cleaned = read_table(spark, sf001, "transformed_listings")
     db = f"wh_{uuid.uuid4().hex[:8]}"
-    create_star_tables(spark, db, buckets=4)
-    reload_star(spark, split_star(read_table(spark, sf001, "transformed_listings")), db)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined = spark.table(f"{db}.fact_sales").join(spark.table(f"{db}.dim_product"), "product_name")
-        plan = joined._jdf.queryExecution().executedPlan().toString()
-        count = joined.count()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
-    assert count > 0
+    for name, part in (("one", cleaned.limit(10)), ("two", cleaned.limit(20))):
+        write_star(split_star(part), str(tmp_path / name))
+        register_curated(spark, str(tmp_path / name), db)
+    assert spark.table(f"{db}.curated_fact_sales").count() == 20
 
 
 def test_reload_from_curated_folder(spark, sf001, tmp_path):
@@ -155,3 +152,17 @@ def test_full_refresh_refuses_overlong_names(spark, data_root):
 
     with pytest.raises(ValueError, match="too long for the warehouse"):
         jobs.full_refresh_run(spark, f"{data_root}/sf0.001")
+
+
+def test_full_refresh_loads_the_merged_layer(spark, data_root, tmp_path):
+    """On a delivery without overlong names the warehouse holds the merged layer, run after run."""
+    from shelfwise.plans import jobs
+    from shelfwise.schema import FACT_COLUMNS
+
+    for table in ("listing_rows", "transformed_listings"):
+        rows = read_table(spark, f"{data_root}/sf0.001", table)
+        rows.where("product_name is null or length(trim(product_name)) <= 255").write.parquet(f"{tmp_path}/{table}.parquet")
+    merged = jobs.replace_cleaned_months(spark, str(tmp_path)).select(*FACT_COLUMNS)
+    want = sorted(map(repr, merged.collect()))
+    for _ in range(2):
+        assert sorted(map(repr, jobs.full_refresh_run(spark, str(tmp_path)).select(*FACT_COLUMNS).collect())) == want

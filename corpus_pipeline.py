@@ -21,8 +21,7 @@ from shelfwise.sources.tables import read_table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents whose text the classifier accepts; it learns from the labelled ones among them."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = fit_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"), label_col="quality")
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels"))
     return docs.where(quality_score(model, F.col("text")) >= LEAST_QUALITY)
 
 

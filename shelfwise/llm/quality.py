@@ -56,27 +56,28 @@ def _probability(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def fit_quality_model(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "label", sample_rows: int = 2000, sample_chars: int = 8000,
-    dictionary_bytes: int = 32768,
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+    sample_rows: int = 2000, sample_chars: int = 8000, dictionary_bytes: int = 32768,
 ) -> QualityModel:
-    """Fit on a bounded sample of texts labelled 1 (good) or 0 (bad).
+    """Fit on a bounded sample of documents that ``labels`` calls 1 (good) or 0 (bad).
 
-    The sample holds at most ``sample_rows`` texts of each label, picked by the texts' hashes, and at
+    The sample holds at most ``sample_rows`` documents of each label, picked by their ids' hashes, and at
     most ``sample_chars`` characters of each; nothing else in this module is bounded. Half of it
     trains the two dictionaries, the other half calibrates the score by logistic regression, at the
-    labels' own proportion. Other labels, null texts and null labels are left out. If a label has
-    fewer than 20 texts there is nothing to compare, and every score is the share of label 1.
+    labels' own proportion. Only ids are shuffled to pick it, and only its texts are fetched.
+
+    Other labels, null labels and labels of unknown documents are left out; null texts count as empty. If
+    a label has fewer than 20 documents there is nothing to compare, and every score is the share of label 1.
     """
-    text = F.col(text_col)
-    usable = labelled.where(text.isNotNull() & F.col(label_col).isin(0, 1)).select(
-        text.alias("text"), F.col(label_col).cast("int").alias("label"), F.xxhash64(text).alias("h")
-    )
+    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    usable = docs.select(F.col(id_col).alias("id")).join(known, "id")
     counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
-    picked = {
-        k: [r[0].encode() for r in usable.where(F.col("label") == k).orderBy("h", "text").limit(sample_rows)
-            .select(F.substring("text", 1, sample_chars)).collect()]
-        for k in (0, 1)
-    }
+    picked: dict[int, list[bytes]] = {}
+    for label in (0, 1):
+        chosen = usable.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("id").distinct()
+        start = F.substring(F.coalesce(text_col, F.lit("")), 1, sample_chars)
+        texts = docs.select(F.col(id_col).alias("id"), start.alias("start")).join(F.broadcast(chosen), "id").orderBy("id", "start")
+        picked[label] = [r["start"].encode() for r in texts.limit(sample_rows).collect()]
     total = sum(counts.values())
     if min(map(len, picked.values())) < 20:
         share = (counts.get(1, 0) + 1) / (total + 2)

@@ -86,8 +86,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document, learnt from the labels of four fifths of the documents."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labelled = docs.select("doc_id", "text").where(~held_out).join(labels.select("doc_id", "quality"), "doc_id")
-    scored = score_quality(docs, fit_quality_model(labelled, label_col="quality")).withColumnRenamed("id", "doc_id")
+    scored = score_quality(docs, fit_quality_model(docs, labels.where(~held_out))).withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
 
 

@@ -19,15 +19,20 @@ def _texts(n):
         yield k, prose if k % 3 else " ".join(random.choices(["BUY!!", "NOW$$$", "CLICK", "WIN###"], k=80)), int(k % 3 > 0), "clash"
 
 
+def _fit(spark, rows):
+    df = spark.createDataFrame(rows, SCHEMA)
+    return fit_quality_model(df, df.select("doc_id", "label"), label_col="label")
+
+
 def test_separates_good_from_bad(spark):
-    model = fit_quality_model(spark.createDataFrame(_texts(300), SCHEMA))
+    model = _fit(spark, _texts(300))
     unseen = list(_texts(91))
     scores = {r.id: r.score for r in score_quality(spark.createDataFrame(unseen, SCHEMA), model).collect()}
     assert all((scores[k] >= 0.5) == bool(label) for k, _, label, _ in unseen)
 
 
 def test_odd_documents(spark):
-    model = fit_quality_model(spark.createDataFrame(_texts(300), SCHEMA))
+    model = _fit(spark, _texts(300))
     rows = [(1, None, 0, ""), (1, "", 0, ""), (None, "🙂" * 200_000, 0, ""), (None, "x", None, "")]
     scores = [r.score for r in score_quality(spark.createDataFrame(rows, SCHEMA), model).collect()]
     assert len(scores) == 4 and all(0 <= x <= 1 for x in scores) and scores[0] == scores[1]
@@ -36,7 +41,7 @@ def test_odd_documents(spark):
 
 @pytest.mark.parametrize("labels", [[], [(1, "only good text", 1, "")], [(1, None, 0, ""), (2, "x", None, ""), (3, "x", 7, "")]])
 def test_too_few_labels_give_one_score(spark, labels):
-    model = fit_quality_model(spark.createDataFrame(labels, SCHEMA))
+    model = _fit(spark, labels)
     docs = spark.createDataFrame([(1, "a", 0, ""), (2, "b c", 0, "")], SCHEMA)
     assert len({r.score for r in score_quality(docs, model).collect()}) == 1
 

@@ -153,7 +153,12 @@ def test_approximate_aggregates_within_bounds(spark, sf001):
     prices = {}
     for r in df.where(F.col("current_discounted_price").isNotNull()).select("category", "current_discounted_price").collect():
         prices.setdefault(r[0], []).append(r[1])
-    for r in approx_category_price_quantiles(df).collect():
+    quartiles = approx_category_price_quantiles(df).collect()
+    assert {r.category for r in quartiles} == {r[0] for r in df.select("category").distinct().collect()}
+    for r in quartiles:
+        if r.category not in prices:
+            assert tuple(r)[1:] == (0, None, None, None)
+            continue
         values = sorted(prices[r.category])
         n = len(values)
         assert r.priced_rows == n and r.p25 <= r.p50 <= r.p75

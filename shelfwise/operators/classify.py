@@ -118,15 +118,17 @@ def fill_missing_categories(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
         "product_name", F.col("predicted").alias("predicted_category")
     )
 
-    judged = model.predict(test.select("title", "label"))
+    # Rows of equal title and label are judged once, so a frequent title is not one task's work.
+    judged = model.predict(test.groupBy("title", "label").agg(F.count(F.lit(1)).alias("n")))
     seen = model.memory.select("title").withColumn("_seen", F.lit(True))
     judged = judged.join(seen, "title", "left").withColumn("_top", model.top_label.scalar())
-    hit = (F.col("predicted") == F.col("label")).cast("int")
+    total, seen_total = F.sum("n"), F.sum(F.when(F.col("_seen"), F.col("n")))
+    hits = (F.col("predicted") == F.col("label")).cast("int") * F.col("n")
     metrics = judged.agg(
-        F.count(F.lit(1)).alias("heldout_rows"),
-        F.avg(hit).alias("accuracy"),
-        F.avg((F.col("_top") == F.col("label")).cast("int")).alias("baseline_accuracy"),
-        F.count(F.when(F.col("_seen"), 1)).alias("seen_title_rows"),
-        F.avg(F.when(F.col("_seen"), hit)).alias("seen_title_accuracy"),
+        F.coalesce(total, F.lit(0)).alias("heldout_rows"),
+        (F.sum(hits) / total).alias("accuracy"),
+        (F.sum((F.col("_top") == F.col("label")).cast("int") * F.col("n")) / total).alias("baseline_accuracy"),
+        F.coalesce(seen_total, F.lit(0)).alias("seen_title_rows"),
+        (F.sum(F.when(F.col("_seen"), hits)) / seen_total).alias("seen_title_accuracy"),
     )
     return predictions, metrics

@@ -31,6 +31,9 @@ TEMPLATES = (
 #: Between words stand ASCII characters other than letters and digits.
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: A template's different words, those of which a match has at least one, and how many a match has.
+NOTICES = "array<struct<label:string,words:array<string>,rare:array<string>,needed:int>>"
+
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
     """``then(value)`` with the value computed once, however often ``then`` uses it."""
@@ -61,6 +64,12 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
     return F.array(*(F.struct(F.lit(k).alias("label"), places(x.split()).alias("places")) for k, x in phrases.items()))
 
 
+def _match(notice: Column, common: Column) -> Column:
+    """The notice's label and the share of its words in common; a null share if that is too little."""
+    share = F.when(common >= notice["needed"], common / F.size(notice["words"]))
+    return F.struct(notice["label"].alias("label"), share.alias("share"))
+
+
 def _rarest_first(texts: DataFrame, vocabulary: Sequence[str]) -> list[str]:
     """The vocabulary, ordered by the number of documents that hold each word."""
     present = texts.select(F.explode(F.array_intersect(_literal(vocabulary), _words(F.col("text")))).alias("word"))
@@ -79,33 +88,35 @@ def scan_licenses(
     ``containment`` of the template's different words. ``labels`` joins the labels of phrases and
     templates, and ``score`` is the largest share of a template found in a line, or 1 for a phrase.
 
-    The join of lines and templates is exact. Words are ordered by how many documents hold them, rarest
-    first. With ``c`` the least number of common words, a line and a template can only match if they
-    share one of the words that are left when the last ``c - 1`` are taken away, if the line has ``c``
-    words of templates at all, and if enough words follow the shared one on both sides. What passes is
-    counted. Only the templates' own words are counted and ordered, and the templates are the only side
-    that is sent to every task, so neither grows with the documents.
+    The join of lines and templates is exact, and done within each row, so every row gives a row of its
+    own. Words are ordered by how many documents hold them, rarest first. With ``c`` the least number of
+    common words, a line and a template can only match if the line has one of the words that are left when
+    the template's last ``c - 1`` are taken away, and ``c`` words of templates at all. What passes is
+    counted. Only the templates' own words are counted over all documents, and no text is shuffled.
 
-    Null and empty texts have no words and no labels. Repeated rows give one row, as long as their
-    texts are equal; a missing id is an id like any other.
+    Null and empty texts have no words and no labels.
     """
     lower = F.translate(F.coalesce(text_col, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     texts = docs.select(F.col(id_col).alias("id"), lower.alias("text"))
-    sets = [(label, {w for w in re.split(SEPARATOR, notice.lower()) if w}) for label, notice in templates]
-    order = _rarest_first(texts, sorted(set().union(*(words for _, words in sets))))
-    rows = []
-    for number, (label, words) in enumerate(sets):
-        ranked, needed = sorted(words, key=order.index), ceil(containment * len(words))
-        rows += [(ranked[k], k, number, label, ranked, needed) for k in range(len(ranked) - needed + 1)]
-    prefixes = docs.sparkSession.createDataFrame(
-        rows, "word string, place int, template int, label string, template_words array<string>, needed int"
-    )
-    fewest = min((row[-1] for row in rows), default=1)
-
-    def blocks(text: Column, words: Column) -> Column:
-        known = F.transform(F.split(text, "\n"), lambda line: F.array_intersect(_literal(order), _words(line)))
-        possible = F.arrays_overlap(words, _literal(sorted({row[0] for row in rows})))
-        return F.when(possible, F.filter(known, lambda x: F.size(x) >= fewest))
+    split = [(label, [w for w in re.split(SEPARATOR, notice.lower()) if w]) for label, notice in templates]
+    order = _rarest_first(texts, sorted({w for _, words in split for w in words}))
+    notices, rare, fewest = [], set(), len(order)
+    for label, words in split:
+        ranked = sorted(set(words), key=order.index)
+        needed = ceil(containment * len(ranked))
+        first = ranked[: len(ranked) - needed + 1]
+        notices.append(F.struct(F.lit(label), _literal(ranked), _literal(first), F.lit(needed)))
+        rare, fewest = rare | set(first), min(fewest, needed)
+    known = F.array(*notices).cast(NOTICES)
+
+    def in_lines(text: Column) -> Column:
+        lines = F.transform(F.split(text, "\n"), lambda line: F.array_intersect(_literal(order), _words(line)))
+
+        def matches(line: Column) -> Column:
+            near = F.filter(known, lambda x: F.arrays_overlap(x["rare"], line))
+            return F.transform(near, lambda x: _match(x, F.size(F.array_intersect(line, x["words"]))))
+
+        return F.flatten(F.transform(F.filter(lines, lambda x: F.size(x) >= fewest), matches))
 
     def summary(words: Column) -> Column:
         leading = (F.get(words, F.lit(0)) == "").cast("int")
@@ -117,30 +128,21 @@ def scan_licenses(
             F.greatest(F.size(words) - leading - trailing, F.lit(0)).cast("bigint").alias("n_words"),
             leading.alias("leading"),
             F.when(marked, _phrase_places(words, phrases)).alias("phrases"),
-            blocks(F.col("text"), words).alias("blocks"),
+            F.when(F.arrays_overlap(words, _literal(sorted(rare))), in_lines(F.col("text"))).alias("matches"),
         )
 
-    parsed = texts.select("id", _let(_words(F.col("text")), summary).alias("s")).select("id", "s.*")
+    # A generator computes the summary once, however many columns are taken from it.
+    parsed = texts.select("id", F.inline(F.transform(F.array(_words(F.col("text"))), summary)))
     found = F.filter("phrases", lambda x: F.size(x["places"]) > 0)
-    placed = parsed.select("id", "n_words", "leading", "blocks", F.coalesce(found, F.array().cast("array<struct<label:string,places:array<int>>>")).alias("found"))
-    places = F.flatten("found.places")
-    lines = placed.select(
+    found = F.coalesce(found, F.array().cast("array<struct<label:string,places:array<int>>>"))
+    matched = F.coalesce(F.filter("matches", lambda x: x["share"].isNotNull()), F.array().cast("array<struct<label:string,share:double>>"))
+    placed = parsed.select("id", "n_words", "leading", found.alias("found"), matched.alias("matched"))
+    places, base = F.flatten("found.places"), F.array_sort("found.label")
+    return placed.select(
         "id", "n_words", F.size(places).cast("bigint").alias("n_base"),
         (F.array_min(places) - F.col("leading")).cast("bigint").alias("first_word"),
         (F.array_max(places) - F.col("leading")).cast("bigint").alias("last_word"),
-        F.array_sort("found.label").alias("base"), F.explode_outer("blocks").alias("line"),
-    )
-    probes = lines.select("*", F.posexplode_outer(F.slice("line", F.lit(1), F.greatest(F.size("line") - fewest + 1, F.lit(0)))).alias("at", "word"))
-    after = F.least(F.size("template_words") - F.col("place"), F.size("line") - F.col("at"))
-    candidates = probes.join(F.broadcast(prefixes), "word", "left").withColumn("common", F.when(after >= F.col("needed"), F.size(F.array_intersect("line", "template_words"))))
-    match = F.col("common") >= F.col("needed")
-    keys = ["id", "n_words", "n_base", "first_word", "last_word", "base"]
-    result = candidates.groupBy(*keys).agg(
-        F.collect_set(F.when(match, F.col("label"))).alias("matched"),
-        F.max(F.when(match, F.col("common") / F.size("template_words"))).alias("share"),
-    )
-    score = F.when(F.col("n_base") > 0, F.lit(1.0)).otherwise(F.coalesce("share", F.lit(0.0)))
-    return result.select(
-        *keys[:-1], F.array_join("base", ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union("base", "matched")), ",").alias("labels"), score.alias("score"),
+        F.array_join(base, ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, "matched.label")), ",").alias("labels"),
+        F.when(F.size(places) > 0, 1.0).otherwise(F.coalesce(F.array_max("matched.share"), F.lit(0.0))).alias("score"),
     )

@@ -55,8 +55,11 @@ def test_against_all_pairs(spark):
 
 
 def test_repeated_rows_and_missing_ids(spark):
-    df = spark.createDataFrame([(1, "cc by", ""), (1, "cc by", ""), (None, "x", "")], SCHEMA)
-    assert sorted((r.id or 0, r.n_base) for r in scan_licenses(df).collect()) == [(0, 0), (1, 1)]
+    mit = "released under the mit license"
+    rows = [(1, "cc by"), (1, "cc by"), (None, "x"), (None, "one two three four five"), (None, mit)]
+    df = spark.createDataFrame([(*r, "") for r in rows], SCHEMA)
+    got = sorted((r.id or 0, r.n_words, r.n_base, r.labels) for r in scan_licenses(df).collect())
+    assert got == [(0, 1, 0, ""), (0, 5, 0, ""), (0, 5, 0, "mit"), (1, 2, 1, "cc-by"), (1, 2, 1, "cc-by")]
 
 
 def test_empty_table(spark):

@@ -31,8 +31,9 @@ TEMPLATES = (
 #: Between words stand ASCII characters other than letters and digits.
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-#: A template's different words, those of which a match has at least one, and how many a match has.
-NOTICES = "array<struct<label:string,words:array<string>,rare:array<string>,needed:int>>"
+#: A template's different words, those of which a match has at least one, how many a match has, and the
+#: length of the runs of words that are compared with it.
+NOTICES = "array<struct<label:string,words:array<string>,rare:array<string>,needed:int,run:int>>"
 
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -84,15 +85,17 @@ def scan_licenses(
     """``id, n_words, n_base, first_word, last_word, base_labels, labels, score`` of every document.
 
     ``n_base`` counts the places of all phrases; ``first_word`` and ``last_word`` are the smallest and
-    the largest of them, words being counted from 0. A line matches a template if it holds at least
-    ``containment`` of the template's different words. ``labels`` joins the labels of phrases and
-    templates, and ``score`` is the largest share of a template found in a line, or 1 for a phrase.
+    the largest of them, words being counted from 0. A block of text matches a template if it holds at
+    least ``containment`` of the template's different words. Blocks are the lines and, for notices that
+    are wrapped, all runs of consecutive words that are as long as the template divided by
+    ``containment``. ``labels`` joins the labels of phrases and templates, and ``score`` is the largest
+    share of a template found in a block, or 1 for a phrase.
 
-    The join of lines and templates is exact, and done within each row, so every row gives a row of its
+    The join of blocks and templates is exact, and done within each row, so every row gives a row of its
     own. Words are ordered by how many documents hold them, rarest first. With ``c`` the least number of
-    common words, a line and a template can only match if the line has one of the words that are left when
-    the template's last ``c - 1`` are taken away, and ``c`` words of templates at all. What passes is
-    counted. Only the templates' own words are counted over all documents, and no text is shuffled.
+    common words, a block and a template can only match if the block has one of the words that are left when
+    the template's last ``c - 1`` are taken away, so only runs around these words are looked at. What
+    passes is counted. Only the templates' own words are counted over all documents, and no text is shuffled.
 
     Null and empty texts have no words and no labels.
     """
@@ -105,7 +108,7 @@ def scan_licenses(
         ranked = sorted(set(words), key=order.index)
         needed = ceil(containment * len(ranked))
         first = ranked[: len(ranked) - needed + 1]
-        notices.append(F.struct(F.lit(label), _literal(ranked), _literal(first), F.lit(needed)))
+        notices.append(F.struct(F.lit(label), _literal(ranked), _literal(first), F.lit(needed), F.lit(ceil(len(words) / containment))))
         rare, fewest = rare | set(first), min(fewest, needed)
     known = F.array(*notices).cast(NOTICES)
 
@@ -118,17 +121,36 @@ def scan_licenses(
 
         return F.flatten(F.transform(F.filter(lines, lambda x: F.size(x) >= fewest), matches))
 
+    def in_runs(words: Column) -> Column:
+        def best(notice: Column, place: Column) -> Column:
+            """The most words that a run around the place has in common with the notice."""
+            run, first = notice["run"], F.greatest(place - notice["run"] + 1, F.lit(0))
+
+            def common(start: Column, size: Column) -> Column:
+                return F.size(F.array_intersect(F.slice(words, start + 1, size), notice["words"]))
+
+            runs = F.transform(F.sequence(first, place), lambda start: common(start, run))
+            return F.when(common(first, place - first + run) >= notice["needed"], F.array_max(runs)).otherwise(0)
+
+        def matches(place: Column) -> Column:
+            near = F.filter(known, lambda x: F.array_contains(x["rare"], F.get(words, place)))
+            return F.transform(near, lambda x: _match(x, best(x, place)))
+
+        places = F.filter(F.transform(words, lambda w, k: F.when(w.isin(rare), k)), lambda k: k.isNotNull())
+        return F.flatten(F.transform(places, matches))
+
     def summary(words: Column) -> Column:
         leading = (F.get(words, F.lit(0)) == "").cast("int")
         trailing = (F.element_at(words, -1) == "").cast("int")
         marked = F.lit(False)
         for phrase in phrases.values():
             marked = marked | F.col("text").contains(max(phrase.split(), key=len))
+        wrapped = F.when(F.col("text").contains("\n"), in_runs(words)).otherwise(F.array())
         return F.struct(
             F.greatest(F.size(words) - leading - trailing, F.lit(0)).cast("bigint").alias("n_words"),
             leading.alias("leading"),
             F.when(marked, _phrase_places(words, phrases)).alias("phrases"),
-            F.when(F.arrays_overlap(words, _literal(sorted(rare))), in_lines(F.col("text"))).alias("matches"),
+            F.when(F.arrays_overlap(words, _literal(sorted(rare))), F.concat(in_lines(F.col("text")), wrapped)).alias("matches"),
         )
 
     # A generator computes the summary once, however many columns are taken from it.

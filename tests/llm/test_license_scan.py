@@ -1,4 +1,4 @@
-"""License phrases and notices against a word-by-word comparison of all lines and templates."""
+"""License phrases and notices against a word-by-word comparison of all lines, runs and templates."""
 
 import random
 import re
@@ -23,10 +23,12 @@ def _expected(text, containment):
         places += here
         base |= {label} if here else set()
     labels = set(base)
-    for line in text.split("\n"):
-        for label, notice in TEMPLATES:
-            notice = set(_words(notice.translate(LOWER)))
-            common = len(notice & set(_words(line)))
+    lines = [_words(line) for line in text.split("\n")]
+    for label, notice in TEMPLATES:
+        notice = _words(notice.translate(LOWER))
+        run, notice = ceil(len(notice) / containment), set(notice)
+        for block in lines + [words[k : k + run] for k in range(len(words))]:
+            common = len(notice & set(block))
             if common >= ceil(containment * len(notice)):
                 labels.add(label)
                 share = max(share, common / len(notice))
@@ -46,6 +48,7 @@ def test_against_all_pairs(spark):
         random.shuffle(words)
         line = " ".join(words) if random.random() < 0.5 else random.choice(notices)
         texts.append("\n".join(random.sample(["some text", line, "the end of the license"], 3)))
+        texts.append("".join(w + random.choice(" \n") for w in ["intro", *line.split(), *random.choice(notices).split()]))
     for containment in (0.8, 0.9):
         df = spark.createDataFrame([(k, x, "clash") for k, x in enumerate(texts)], SCHEMA)
         got = {r.id: tuple(r)[1:] for r in scan_licenses(df, containment=containment).collect()}
@@ -54,6 +57,17 @@ def test_against_all_pairs(spark):
             assert got[k] == _expected(text, containment), text
 
 
+def test_wrapped_notices(spark):
+    """Each notice as a file's header comment, a few words on a line."""
+    rows = []
+    for k, (label, notice) in enumerate(TEMPLATES):
+        words = notice.split()
+        header = "\n".join(" * " + " ".join(words[at : at + 4]) for at in range(0, len(words), 4))
+        rows.append((k, f"/*\n * Copyright of the authors\n{header}\n */\nint main() {{ return 0; }}", label))
+    got = {r.id: (r.labels.split(","), r.score) for r in scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(label in got[k][0] and got[k][1] == 1 for k, _, label in rows)
+
+
 def test_repeated_rows_and_missing_ids(spark):
     mit = "released under the mit license"
     rows = [(1, "cc by"), (1, "cc by"), (None, "x"), (None, "one two three four five"), (None, mit)]

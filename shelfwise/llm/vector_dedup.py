@@ -124,6 +124,15 @@ def _links_in_block(table: pa.Table, quantizer: Quantizer, cosine: float) -> pa.
     return pa.table({k: v[touched].astype(np.int64) for k, v in columns.items()})
 
 
+def lists_to_visit(probes: int, lists: int) -> int:
+    """How many lists a vector visits: ``probes`` of 16, and twice as many for every 16 times more lists.
+
+    With more lists, near vectors are more often filed apart. At this rate the share of links found stays
+    about the same, also for vectors that are spread evenly and only just near enough.
+    """
+    return min(lists, int(np.ceil(probes * max(1, lists / 16) ** 0.25)))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", cosine: float = 0.93,
     probes: int = 4, list_size: int = 1000, max_lists: int = 4096, block_size: int = 1500,
@@ -132,7 +141,8 @@ def near_duplicate_vectors(
 
     Vectors of equal label are linked if their cosine, in double precision, is at least ``cosine``;
     ``component`` is the smallest id reachable by links. Every vector is filed in the inverted list of its
-    nearest centre and visits the ``probes`` nearest lists. There, distances to the members' codes, taken
+    nearest centre and visits the nearest lists, ``probes`` of them if there are 16 and more if there are
+    more (see :func:`lists_to_visit`). There, distances to the members' codes, taken
     from lookup tables, rule most members out, and the rest are compared exactly. A pair is found if either
     of its vectors visits the other's list, and is then counted for both. No link below ``cosine`` is
     reported; the tests hold the share of links found against a full comparison.
@@ -149,7 +159,7 @@ def near_duplicate_vectors(
     finite = F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where("id is not null and label is not null").where(finite & F.exists("vec", lambda x: x != 0))
     lists = int(min(max_lists, max(16, usable.count() // list_size)))
-    quantizer = fit_quantizer(usable, lists)
+    quantizer, visited = fit_quantizer(usable, lists), lists_to_visit(probes, lists)
     ids = rows.select("id")
     if quantizer is None:
         return ids.select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component"))
@@ -159,7 +169,7 @@ def near_duplicate_vectors(
         for batch in source:
             if batch.num_rows:
                 table = pa.Table.from_batches([batch])
-                near, codes, slack = shared.value.encode(_unit(_matrix(table.column("vec"), shared.value.dimensions).astype(float)), probes)
+                near, codes, slack = shared.value.encode(_unit(_matrix(table.column("vec"), shared.value.dimensions).astype(float)), visited)
                 new = [near[:, 0], near.tolist(), [x.tobytes() for x in codes], slack]
                 types = [pa.int32(), pa.list_(pa.int32()), pa.binary(), pa.float32()]
                 arrays = [pa.array(x, t) for x, t in zip(new, types)]

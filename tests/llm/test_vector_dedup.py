@@ -41,6 +41,22 @@ def test_links_found_and_none_invented(spark, block_size):
     assert sum(got[k][1] == want[k][1] for k in want) >= 0.95 * len(want)
 
 
+def test_links_found_with_hundreds_of_lists(spark):
+    """Evenly spread pairs, those close to the threshold apart from the nearer ones."""
+    random, count, dims = np.random.default_rng(8), 20_000, 64
+    first, other = random.normal(size=(2, count, dims))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (first * other).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = np.where(np.arange(count) % 2, 0.932, 0.97)[:, None]
+    second = cosine * first + np.sqrt(1 - cosine**2) * other
+    rows = [(2 * k + j, v[k].tolist(), 1, "") for k in range(count) for j, v in enumerate((first, second))]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), list_size=80).where("n_links > 0 and id % 2 = 0")
+    linked = np.array([r.id // 2 for r in found.collect()])
+    near, close = (linked % 2 == 0).sum() / (count / 2), (linked % 2 == 1).sum() / (count / 2)
+    assert near >= 0.99 and close >= 0.98, f"found {near:.4f} at cosine 0.97 and {close:.4f} at 0.932"
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [

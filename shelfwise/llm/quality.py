@@ -57,12 +57,13 @@ def _probability(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-    sample_rows: int = 2000, sample_chars: int = 8000, dictionary_bytes: int = 32768,
+    sample_rows: int = 2000, sample_bytes: int = 16_000_000, dictionary_bytes: int = 32768,
 ) -> QualityModel:
     """Fit on a bounded sample of documents that ``labels`` calls 1 (good) or 0 (bad).
 
     The sample holds at most ``sample_rows`` documents of each label, picked by their ids' hashes, and at
-    most ``sample_chars`` characters of each; nothing else in this module is bounded. Half of it
+    most ``sample_bytes`` of their text; nothing else in this module is bounded. Texts are taken whole as
+    long as they fit; else the longest give pieces from all over the text, evenly spaced. Half of the sample
     trains the two dictionaries, the other half calibrates the score by logistic regression, at the
     labels' own proportion. Only ids are shuffled to pick it, and only its texts are fetched.
 
@@ -75,9 +76,12 @@ def fit_quality_model(
     picked: dict[int, list[bytes]] = {}
     for label in (0, 1):
         chosen = usable.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("id").distinct()
-        start = F.substring(F.coalesce(text_col, F.lit("")), 1, sample_chars)
-        texts = docs.select(F.col(id_col).alias("id"), start.alias("start")).join(F.broadcast(chosen), "id").orderBy("id", "start")
-        picked[label] = [r["start"].encode() for r in texts.limit(sample_rows).collect()]
+        text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
+        sizes = docs.select(F.col(id_col).alias("id"), F.octet_length(text).alias("size")).join(F.broadcast(chosen), "id")
+        limit = _fair_size([r["size"] for r in sizes.orderBy("id", "size").limit(sample_rows).collect()], sample_bytes)
+        parts = docs.select(F.col(id_col).alias("id"), F.octet_length(text).alias("size"), _spread(text, limit).alias("parts"))
+        texts = parts.join(F.broadcast(chosen), "id").orderBy("id", "size", "parts")
+        picked[label] = [b"".join(r["parts"]) for r in texts.limit(sample_rows).collect()]
     total = sum(counts.values())
     if min(map(len, picked.values())) < 20:
         share = (counts.get(1, 0) + 1) / (total + 2)
@@ -90,6 +94,27 @@ def fit_quality_model(
     return QualityModel(good, bad, tuple(_logistic(features, labels, weight * len(rows))))
 
 
+def _fair_size(sizes: list[int], total: int) -> int:
+    """The size to which the longest texts must be reduced for all to fit into ``total`` bytes."""
+    for k, size in enumerate(sorted(sizes)):
+        share = total // (len(sizes) - k)
+        if size > share:
+            return share
+        total -= size
+    return max(sizes, default=0)
+
+
+def _spread(text: Column, limit: int) -> Column:
+    """The whole of a binary text of at most ``limit`` bytes, or evenly spaced pieces of about that size."""
+    count, size = max(1, limit // PIECE), min(PIECE, limit)
+    room = F.octet_length(text) - size
+
+    def piece(k: Column) -> Column:
+        return F.substring(text, (room * (2 * k + 1) / (2 * count)).cast("int") + 1, F.lit(size))
+
+    return F.when(F.octet_length(text) <= limit, F.array(text)).otherwise(F.transform(F.sequence(F.lit(0), F.lit(count - 1)), piece))
+
+
 def _dictionary(texts: list[bytes], size: int) -> bytes:
     pieces = [p for x in texts for p in _pieces(x)]
     try:

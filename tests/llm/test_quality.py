@@ -31,6 +31,18 @@ def test_separates_good_from_bad(spark):
     assert all((scores[k] >= 0.5) == bool(label) for k, _, label, _ in unseen)
 
 
+@pytest.mark.parametrize("bound", [{}, {"sample_bytes": 400_000}])
+def test_learns_from_all_of_a_long_text(spark, bound):
+    """Good and bad texts that start alike and differ only after their first 10,000 characters."""
+    rows = [(k, "the same start " * 700 + text * 20, label, "") for k, text, label, _ in _texts(150)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    model = fit_quality_model(df, df.select("doc_id", "label"), label_col="label", **bound)
+    unseen = list(_texts(91))
+    scores = {r.id: r.score for r in score_quality(spark.createDataFrame(unseen, SCHEMA), model).collect()}
+    good, bad = ([scores[k] for k, _, label, _ in unseen if label == x] for x in (1, 0))
+    assert min(good) > max(bad)
+
+
 def test_odd_documents(spark):
     model = _fit(spark, _texts(300))
     rows = [(1, None, 0, ""), (1, "", 0, ""), (None, "🙂" * 200_000, 0, ""), (None, "x", None, "")]

@@ -15,6 +15,8 @@ from shelfwise.llm.words import NOT_ALPHANUMERIC, WordHasher, window_hashes
 WORD = re.compile(f"[^{re.escape(NOT_ALPHANUMERIC.decode())}]+")
 MATCHES = "array<struct<item_id:bigint,shared:int,shingles:int>>"
 ARROW_MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("shared", pa.int32()), ("shingles", pa.int32())]))
+#: Items of so few shingles are a small part of any window, and are looked up without MinHash.
+SHORT = 8
 #: Characters of documents that are hashed at a time.
 CHUNK_CHARS = 1 << 19
 
@@ -27,7 +29,8 @@ def _shingles(text: str, size: int) -> set[tuple[str, ...]]:
 class ItemIndex:
     """MinHash signatures of benchmark items, partitioned by the items' sizes.
 
-    Partition ``s`` holds the items of more than ``s / 2`` and at most ``s`` distinct shingles. A text
+    Items of at most ``SHORT`` distinct shingles are looked up by the hash of each shingle, so none of
+    them is missed. The others have signatures. Partition ``s`` holds the items of more than ``s / 2`` and at most ``s`` distinct shingles. A text
     is cut into windows of ``2 * s`` shingles that overlap by half, so an item's passage lies whole in
     one window of its partition, and the two sets are of comparable size however long the text is.
     With the default 64 functions an item with 80 % of its shingles in a window fails to share a
@@ -39,15 +42,20 @@ class ItemIndex:
         self.size = shingle_words
         self.factors = random.integers(1, 1 << 63, size=hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         self.items: list[tuple[int, set]] = []
+        self.short: dict[int, list[int]] = {}
         self.partitions: dict[int, dict[tuple[int, int], list[int]]] = {}
         hasher = WordHasher(NOT_ALPHANUMERIC)
         for item_id, text in items:
             text = text.lower()
             if shingles := _shingles(text, shingle_words):
-                partition = self.partitions.setdefault(1 << max(3, (len(shingles) - 1).bit_length()), {})
                 hashed = window_hashes(hasher(text.encode())[2], shingle_words)
-                for k, factor in enumerate(self.factors):
-                    partition.setdefault((k, int((hashed * factor).min())), []).append(len(self.items))
+                if len(shingles) <= SHORT:
+                    for shingle in set(hashed.tolist()):
+                        self.short.setdefault(shingle, []).append(len(self.items))
+                else:
+                    partition = self.partitions.setdefault(1 << (len(shingles) - 1).bit_length(), {})
+                    for k, factor in enumerate(self.factors):
+                        partition.setdefault((k, int((hashed * factor).min())), []).append(len(self.items))
                 self.items.append((item_id, shingles))
         # Which low bits a partition's minima have: a quick test that nearly all windows fail.
         self.low = np.uint64((1 << max(16, len(self.items).bit_length() + 8)) - 1)
@@ -55,9 +63,15 @@ class ItemIndex:
         for s, partition in self.partitions.items():
             for k, minimum in partition:
                 self.known[s][k, minimum & int(self.low)] = True
+        self.known_short = np.zeros(int(self.low) + 1, dtype=bool)
+        self.known_short[[shingle & int(self.low) for shingle in self.short]] = True
 
     def candidates(self, hashed: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(start, end, item): stretches of shingles that share a minimum with an item."""
+        """(start, end, item): stretches of shingles that share a minimum, or a shingle, with an item."""
+        if self.short:
+            for at in np.flatnonzero(self.known_short[hashed & self.low]).tolist():
+                for item in self.short.get(int(hashed[at]), ()):
+                    yield at, at + 1, item
         if not self.partitions or not len(hashed):
             return
         smallest, largest = min(self.partitions), max(self.partitions)
@@ -76,7 +90,7 @@ class ItemIndex:
                 size *= 2
 
     def search(self, texts: list[str], hasher: WordHasher) -> Iterator[tuple[int, int, int]]:
-        """(text's position, item, shared shingles) of every text and item that share a minimum.
+        """(text's position, item, shared shingles) of every text and item that :meth:`candidates` names.
 
         The texts are hashed as one sequence. A window that reaches over two texts only adds a
         candidate for each: shingles are counted in one text at a time.

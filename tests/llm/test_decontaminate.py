@@ -43,6 +43,19 @@ def test_against_all_shingles(spark):
         assert sorted(repr(tuple(r)) for r in got.collect()) == wanted
 
 
+def test_items_of_one_shingle_are_found_everywhere(spark):
+    random.seed(6)
+    words = ["".join(random.choices("abcdefgh", k=6)) for _ in range(3000)]
+    items = [(k, " ".join(random.choices(words, k=5))) for k in range(50)]
+    docs = []
+    for k in range(4000):
+        text = random.choices(words, k=60)
+        text[k % 60 : k % 60] = [items[k % 50][1]]
+        docs.append((k, " ".join(text), ""))
+    found = find_benchmark_items(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS))
+    assert {(r.id, r.item_id) for r in found.collect()} >= {(k, k % 50) for k in range(4000)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", "")], DOCS)
     items = spark.createDataFrame([(1, "a b c d e f")], ITEMS)

@@ -68,22 +68,28 @@ class UrlJudge:
         fitting = (r for x in suffixes for r in self.rules.get(x, ()) if path.startswith(r.path))
         return max(fitting, key=lambda r: len(r.host) + len(r.path), default=None)
 
-    def hits(self, text: str) -> tuple[int, int]:
-        """Distinct strict and soft terms in the text that no letter or digit touches on either side."""
+    def found(self, text: str) -> set[tuple[str, int]]:
+        """Terms in the text, with their weights, that no letter or digit touches on either side."""
         text = unquote(text).lower()
         found = set()
-        if len(self.terms):
+        if text and len(self.terms):
             for end, (term, weight) in self.terms.iter(text):
                 start = end + 1 - len(term)
                 if not (text[start - 1 : start].isalnum() or text[end + 1 : end + 2].isalnum()):
                     found.add((term, weight))
-        strict = sum(weight >= self.limit for _, weight in found)
-        return strict, len(found) - strict
+        return found
+
+    def hits(self, address: str, rest: str) -> tuple[int, int]:
+        """Distinct strict terms in both parts of a URL, and distinct soft terms in its address."""
+        found = self.found(address)
+        strict = {x for x in found | self.found(rest) if x[1] >= self.limit}
+        return len(strict), len(found - strict)
 
     def judge(self, url: str | None) -> tuple[str, str, str | None, str, int, int]:
         host, path = split_url(url)
         rule = self.rule_for(host, path)
-        strict, soft = self.hits(host + path)
+        rest = (url or "").partition("://")[2][len(host) + len(path) :]
+        strict, soft = self.hits(host + path, rest)
         verdict = rule.verdict if rule else "block" if strict or soft >= self.limit else "allow"
         return host, path, rule and rule.host + rule.path, verdict, strict, soft
 
@@ -94,9 +100,10 @@ def filter_urls(
 ) -> DataFrame:
     """Judge every URL: ``id, host, path, rule, verdict, strict_hits, soft_hits``.
 
-    The fitting rule with the longest pattern decides. Where none fits, host and path are searched
-    for the vocabulary with one automaton: one strict term or ``soft_limit`` different soft terms
-    block the page. A null URL has an empty host and path and is allowed. Every row is judged by
+    The fitting rule with the longest pattern decides. Where none fits, the URL is searched for the
+    vocabulary with one automaton: one strict term anywhere behind the scheme, or ``soft_limit`` different
+    soft terms in host and path, block the page. Soft terms such as "click" and "track" are common names
+    of parameters and don't count in query and fragment. A null URL has an empty host and path and is allowed. Every row is judged by
     itself, repeated rows and rows without an id too.
     """
     setup = (tuple(rules), tuple(strict_terms), tuple(soft_terms), soft_limit)

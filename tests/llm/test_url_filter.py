@@ -39,7 +39,12 @@ def test_verdicts(spark):
         "http://cheap-pills.org/": (None, "block"),
         "http://cheap-cheap.org/": (None, "allow"),  # one soft term, twice
         "http://a.org/c%61sino": (None, "block"),
-        "http://a.org/x?q=casino": (None, "allow"),
+        "http://a.org/x?q=casino": (None, "block"),
+        "http://a.org?q=c%61sino+royal": (None, "block"),
+        "http://a.org/x#casino": (None, "block"),
+        "http://a.org/x?q=casinos": (None, "allow"),
+        "http://a.org/x?click=1&track=2": (None, "allow"),  # soft terms are common names of parameters
+        "http://example.net/en/x?q=casino": ("example.net/en/", "allow"),
         None: (None, "allow"),
     }
     rows = [(k, url, "kept out") for k, url in enumerate(cases)] * 2 + [(None, "http://a.org/", "x")]

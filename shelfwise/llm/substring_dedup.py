@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -119,6 +119,12 @@ def _cut(text: bytes, removed: np.ndarray, hasher: WordHasher) -> bytes:
     return b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
 
 
+def _part(identifier: Column, text: Column, parts: int) -> Column:
+    """The group of a document: by its id, or by its text if it has none."""
+    key = F.when(identifier.isNull(), F.xxhash64(text)).otherwise(F.xxhash64(identifier))
+    return F.pmod(key, F.lit(parts)).cast("int")
+
+
 def remove_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, keep: Sequence[str] = (),
     group_bytes: int = 8_000_000,
@@ -130,7 +136,7 @@ def remove_repeated_passages(
     given. What stays keeps its white space; ``n_words`` counts the words before the removal. The columns
     named in ``keep`` are returned unchanged in a struct ``kept``.
 
-    Documents are dealt by id into groups of about ``group_bytes``, so a source or a passage with very
+    Documents are dealt by id, or by text without one, into groups of about ``group_bytes``, so a source or a passage with very
     many rows is spread evenly. First each group names the hashes of short runs at the positions of a
     difference cover, which any two equal windows share at an aligned place. Only windows around runs
     that several documents have are then compared in full, by 128-bit hashes with the smallest id of
@@ -143,10 +149,9 @@ def remove_repeated_passages(
         raise ValueError(f"window must be at least {PERIOD + 1} words")
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     n = total // group_bytes + 1
-    identifier = F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID))
+    given_id = F.col(id_col).cast("bigint")
     texts = docs.select(
-        F.pmod(F.xxhash64(identifier), F.lit(n)).cast("int").alias("part"),
-        F.col(id_col).cast("bigint").alias("given_id"), identifier.alias("id"),
+        _part(given_id, F.col(text_col), n).alias("part"), given_id.alias("given_id"), F.coalesce(given_id, F.lit(NO_ID)).alias("id"),
         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"), F.struct(F.lit(0).alias("_"), *keep).alias("kept"),
     )
     groups = texts.groupBy("part")

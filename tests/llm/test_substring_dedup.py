@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfwise.llm.substring_dedup import remove_repeated_passages
+from shelfwise.llm.substring_dedup import _part, remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, id string"
 NO_ID = 1 << 63
@@ -41,6 +42,12 @@ def test_against_every_run(spark, window, group_bytes):
     assert found == sorted(_expected(rows, window))
 
 
+def test_rows_without_an_id_are_spread_over_the_groups(spark):
+    rows = spark.range(1000).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    sizes = [r["count"] for r in rows.groupBy(_part(F.col("doc_id"), F.col("text"), 10)).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 200
+
+
 def test_untouched_text_keeps_its_white_space(spark):
     rows = [(1, " a\n b ", ""), (2, "  first " + "x y z " * 6 + "\n last ", ""), (3, "one " + "x y z " * 6 + " two\n", "")]
     got = {r.id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}

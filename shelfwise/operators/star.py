@@ -51,6 +51,23 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def newest_loaded(loads: DataFrame, cleaned: DataFrame, raw: DataFrame) -> DataFrame:
+    """How new the data behind each loaded star table is; one row per row of ``loads``.
+
+    ``loads`` holds ``table_name`` and ``status``; ``cleaned`` is the layer that the star was built from and
+    ``raw`` what was delivered. Undated rows and tables that did not load have no newest month.
+    """
+    dated = F.when(F.col("crawl_year").isNotNull() & F.col("crawl_month").isNotNull(), F.struct("crawl_year", "crawl_month"))
+    month = cleaned.agg(F.max(dated)).scalar()
+    loaded = F.col("status") == "success"
+    return loads.select(
+        "table_name",
+        F.when(loaded, month["crawl_year"]).alias("newest_crawl_year"),
+        F.when(loaded, month["crawl_month"]).alias("newest_crawl_month"),
+        F.when(loaded, raw.agg(F.max("file_modified_at")).scalar()).alias("newest_file_modified_at"),
+    )
+
+
 def audit_star_keys(star: Mapping[str, DataFrame]) -> DataFrame:
     """Six key checks on a star: duplicated and NULL keys per dimension, orphan fact rows per key.
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import layers, reports
-from shelfwise.operators.checks import broken_rules
+from shelfwise.operators.checks import broken_rules, rule_checks
 from shelfwise.operators.cleaning import clean_raw_rows
 from shelfwise.operators.star import audit_star_keys as audit_keys
-from shelfwise.operators.star import dim_date, dim_product, row_counts, split_star
+from shelfwise.operators.star import dim_date, dim_product, fact_sales, newest_loaded, row_counts, split_star
 from shelfwise.plans.duck_sql import cleaned_sql, timestamp_sql
 from shelfwise.plans.reports import standing_answers
 from shelfwise.schema import CLEANED_COLUMNS, FACT_COLUMNS
@@ -27,7 +28,6 @@ from shelfwise.sources.warehouse import (
     create_star_tables,
     register_curated,
     reload_star,
-    star_row_counts,
 )
 
 log = logging.getLogger(__name__)
@@ -229,13 +229,17 @@ def build_star(spark: SparkSession, layer: DataFrame, curated_root: str) -> dict
     """Split a cleaned layer, overwrite the curated folders and return the curated tables as stored.
 
     Reports how many cleaned rows were read, and warns of rows whose derived columns disagree with
-    their base columns.
+    their base columns; both are counted while the fact table is written.
     """
-    broken = {r["rule"]: r["count"] for r in broken_rules(layer).groupBy("rule").count().collect()}
-    if broken:
-        log.warning("the cleaned layer breaks feature rules (rows by rule): %s", broken)
-    print(f"cleaned rows read for the star: {layer.count()}")
-    write_star(split_star(layer), curated_root)
+    seen = Observation()
+    broken = [F.count_if(~kept).alias(rule) for rule, kept in rule_checks().items()]
+    star = split_star(layer)
+    star["fact_sales"] = fact_sales(layer.observe(seen, F.count(F.lit(1)).alias("rows"), *broken))
+    write_star(star, curated_root)
+    counts = dict(seen.get)
+    print(f"cleaned rows read for the star: {counts.pop('rows')}")
+    if any(counts.values()):
+        log.warning("the cleaned layer breaks feature rules (rows by rule): %s", {k: n for k, n in counts.items() if n})
     return read_star(spark, curated_root)
 
 
@@ -252,13 +256,12 @@ def load_warehouse(spark: SparkSession, curated_root: str, database: str, locati
     """Register the curated folders, create the star tables if absent and reload them.
 
     ``location`` places a new database's managed tables; by default the session's warehouse
-    folder is used.
+    folder is used. Returns the outcome per table, see :func:`shelfwise.sources.warehouse.reload_star`.
     """
     create_database(spark, database, location)
     register_curated(spark, curated_root, database)
     create_star_tables(spark, database)
-    reload_star(spark, read_star(spark, curated_root), database)
-    return star_row_counts(spark, database)
+    return reload_star(spark, curated_root, database)
 
 
 def product_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,23 +298,62 @@ def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_WAREHOUSE_TABLES_SQL = """
-SELECT 'dim_product' AS table_name, COUNT(*) AS row_count FROM (SELECT DISTINCT product_name, category FROM transformed_listings) AS _p
-UNION ALL SELECT 'dim_date', COUNT(*) FROM (SELECT DISTINCT crawl_year, crawl_month FROM transformed_listings) AS _d
-UNION ALL SELECT 'fact_sales', COUNT(*) FROM transformed_listings
+WITH t AS (
+  SELECT 'dim_product' AS table_name, COUNT(*) AS curated_rows, MAX(greatest(length(product_name), length(category))) AS longest
+  FROM (SELECT DISTINCT product_name, category FROM transformed_listings) AS _p
+  UNION ALL SELECT 'dim_date', COUNT(*), 0 FROM (SELECT DISTINCT crawl_year, crawl_month FROM transformed_listings) AS _d
+  UNION ALL SELECT 'fact_sales', COUNT(*), MAX(length(product_name)) FROM transformed_listings)
+SELECT table_name, curated_rows, CASE WHEN longest > 255 THEN 0 ELSE curated_rows END AS row_count,
+       CASE WHEN longest > 255 THEN 'error' ELSE 'success' END AS status
+FROM t
 """
 
 
-def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled run: clean the delivery into the stored layer, rebuild the star, reload the warehouse.
+def refresh_all(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Clean the raw delivery into the stored layer, rebuild the star from all of it and reload the warehouse.
 
-    The stored layer starts as the given cleaned history. Any write or load error fails the
-    run, including names too long for the warehouse. Returns the warehouse's fact_sales.
+    Everything is written under ``root``: ``transformed``, ``curated`` and a new ``warehouse`` database.
+    Returns the merged layer and the outcome of the load per table. A failed write fails the run.
     """
-    root = work_dir(spark, "full_refresh_run")
     layer_path = f"{root}/transformed"
     write_partitioned(_stored(spark, data_dir), layer_path)
     layer = run_cleaning(spark, _raw(spark, data_dir), layer_path)
     build_star(spark, layer, f"{root}/curated")
-    database = _database("warehouse")
-    load_warehouse(spark, f"{root}/curated", database, f"{root}/warehouse")
-    return spark.table(f"{database}.fact_sales")
+    return layer, load_warehouse(spark, f"{root}/curated", _database("warehouse"), f"{root}/warehouse")
+
+
+def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled run: clean the delivery into the stored layer, rebuild the star, reload the warehouse.
+
+    Returns the curated fact_sales. A warehouse table whose load is refused, for a name longer than its
+    column, is reported as an error in the log; the layer and the curated tables are complete all the same.
+    """
+    root = work_dir(spark, "full_refresh_run")
+    refresh_all(spark, data_dir, root)
+    return read_star(spark, f"{root}/curated")["fact_sales"]
+
+
+FULL_REFRESH_RUN_SQL = f"SELECT {', '.join(FACT_COLUMNS)} FROM ({REPLACE_CLEANED_MONTHS_SQL}) AS merged"
+
+
+def warehouse_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How new the data in each warehouse table is after the scheduled run.
+
+    Per table: the newest crawl month among the rows it was built from, and when the newest delivered file
+    landed. All three values are NULL for a table whose load was refused.
+    """
+    layer, loads = refresh_all(spark, data_dir, work_dir(spark, "warehouse_freshness_report"))
+    return newest_loaded(loads, layer, _raw(spark, data_dir))
+
+
+WAREHOUSE_FRESHNESS_REPORT_SQL = f"""
+WITH merged AS ({REPLACE_CLEANED_MONTHS_SQL}),
+m AS (SELECT max((crawl_year, crawl_month)) AS newest FROM merged WHERE crawl_year IS NOT NULL AND crawl_month IS NOT NULL),
+f AS (SELECT MAX(file_modified_at) AS landed FROM listing_rows),
+t AS (SELECT 'dim_product' AS table_name, coalesce(MAX(greatest(length(product_name), length(category))), 0) <= 255 AS loaded FROM merged
+      UNION ALL SELECT 'dim_date', true
+      UNION ALL SELECT 'fact_sales', coalesce(MAX(length(product_name)), 0) <= 255 FROM merged)
+SELECT table_name, CASE WHEN loaded THEN newest[1] END AS newest_crawl_year,
+       CASE WHEN loaded THEN newest[2] END AS newest_crawl_month, CASE WHEN loaded THEN landed END AS newest_file_modified_at
+FROM t, m, f
+"""

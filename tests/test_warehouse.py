@@ -32,17 +32,34 @@ def test_reload_twice_equals_once(spark, sf001, tmp_path):
     assert desc["product_name"].lower() == "varchar(255)"
 
 
-def test_overlong_names_fail_the_load_and_keep_the_tables(spark, sf001, tmp_path):
+def test_overlong_name_refuses_only_its_tables(spark, sf001, caplog):
     db = f"wh_{uuid.uuid4().hex[:8]}"
-    good = split_star(read_table(spark, sf001, "transformed_listings"))
+    good = split_star(read_table(spark, sf001, "transformed_listings").where("crawl_month < 6"))
     create_star_tables(spark, db)
     reload_star(spark, good, db)
-    before = star_row_counts(spark, db).collect()
+    before = dict(tuple(r) for r in star_row_counts(spark, db).collect())
     bad = split_star(clean_raw_rows(read_table(spark, sf001, "listing_rows")))
     assert bad["dim_product"].where(F.length("product_name") > 255).count() > 0
-    with pytest.raises(ValueError, match="too long"):
-        reload_star(spark, bad, db)
-    assert star_row_counts(spark, db).collect() == before
+    loads = {r.table_name: r for r in reload_star(spark, bad, db).collect()}
+    after = dict(tuple(r) for r in star_row_counts(spark, db).collect())
+    assert {t: (r.row_count, r.status) for t, r in loads.items() if t != "dim_date"} == {
+        "dim_product": (0, "error"),
+        "fact_sales": (0, "error"),
+    }
+    assert loads["dim_date"].status == "success" and after["dim_date"] == loads["dim_date"].row_count
+    assert after["dim_date"] == bad["dim_date"].count() != before["dim_date"]
+    assert (after["dim_product"], after["fact_sales"]) == (before["dim_product"], before["fact_sales"])
+    assert loads["fact_sales"].curated_rows == bad["fact_sales"].count()
+    assert [r.levelname for r in caplog.records if "refused" in r.message] == ["ERROR", "ERROR"]
+
+
+def test_name_of_the_exact_limit_loads(spark, sf001):
+    db = f"wh_{uuid.uuid4().hex[:8]}"
+    create_star_tables(spark, db)
+    row = read_table(spark, sf001, "transformed_listings").limit(1)
+    for length, status in ((255, "success"), (256, "error")):
+        star = split_star(row.withColumn("product_name", F.lit("é" * length)))
+        assert {r.status for r in reload_star(spark, star, db).where("table_name != 'dim_date'").collect()} == {status}
 
 
 def _plan(df):
@@ -147,22 +164,41 @@ def test_reload_from_curated_folder(spark, sf001, tmp_path):
     assert counts["fact_sales"] == read_table(spark, sf001, "transformed_listings").count()
 
 
-def test_full_refresh_refuses_overlong_names(spark, data_root):
+def test_full_refresh_twice_gives_the_merged_layer(spark, data_root):
+    """Names too long for the warehouse stay in the returned rows, run after run."""
     from shelfwise.plans import jobs
+    from shelfwise.schema import FACT_COLUMNS
 
-    with pytest.raises(ValueError, match="too long for the warehouse"):
-        jobs.full_refresh_run(spark, f"{data_root}/sf0.001")
+    data_dir = f"{data_root}/sf0.001"
+    merged = jobs.replace_cleaned_months(spark, data_dir).select(*FACT_COLUMNS)
+    assert merged.where(F.length("product_name") > 255).count() > 0
+    want = sorted(map(repr, merged.collect()))
+    for _ in range(2):
+        assert sorted(map(repr, jobs.full_refresh_run(spark, data_dir).collect())) == want
 
 
-def test_full_refresh_loads_the_merged_layer(spark, data_root, tmp_path):
-    """On a delivery without overlong names the warehouse holds the merged layer, run after run."""
+def test_loaded_warehouse_holds_the_merged_layer(spark, data_root, tmp_path):
+    """Without overlong names all tables load, and the report dates them."""
     from shelfwise.plans import jobs
-    from shelfwise.schema import FACT_COLUMNS
 
     for table in ("listing_rows", "transformed_listings"):
         rows = read_table(spark, f"{data_root}/sf0.001", table)
-        rows.where("product_name is null or length(trim(product_name)) <= 255").write.parquet(f"{tmp_path}/{table}.parquet")
-    merged = jobs.replace_cleaned_months(spark, str(tmp_path)).select(*FACT_COLUMNS)
-    want = sorted(map(repr, merged.collect()))
-    for _ in range(2):
-        assert sorted(map(repr, jobs.full_refresh_run(spark, str(tmp_path)).select(*FACT_COLUMNS).collect())) == want
+        short = "(product_name is null or length(trim(product_name)) <= 255) and coalesce(length(category), 0) <= 255"
+        rows.where(short).write.parquet(f"{tmp_path}/{table}.parquet")
+    layer, loads = jobs.refresh_all(spark, str(tmp_path), f"{tmp_path}/run")
+    assert {(r.status, r.row_count == r.curated_rows > 0) for r in loads.collect()} == {("success", True)}
+    assert loads.where("table_name = 'fact_sales'").first().row_count == layer.count()
+    report = jobs.warehouse_freshness_report(spark, str(tmp_path)).collect()
+    newest = read_table(spark, str(tmp_path), "listing_rows").agg(F.max("file_modified_at")).first()[0]
+    month = max(tuple(r) for r in layer.where("crawl_year is not null").select("crawl_year", "crawl_month").distinct().collect())
+    assert sorted(r.table_name for r in report) == ["dim_date", "dim_product", "fact_sales"]
+    assert {tuple(r)[1:] for r in report} == {(*month, newest)}
+
+
+def test_star_of_an_empty_layer(spark, sf001, tmp_path):
+    from shelfwise.plans import jobs
+
+    empty = spark.createDataFrame([], read_table(spark, sf001, "transformed_listings").schema)
+    jobs.build_star(spark, empty, str(tmp_path / "curated"))
+    loads = jobs.load_warehouse(spark, str(tmp_path / "curated"), f"wh_{uuid.uuid4().hex[:8]}", str(tmp_path / "wh"))
+    assert {tuple(r)[1:] for r in loads.collect()} == {(0, 0, "success")}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,18 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.chat_format import format_conversations, read_conversations
 from shelfwise.llm.decontaminate import find_benchmark_items
+from shelfwise.llm.filter_audit import audit_filters
 from shelfwise.llm.license_scan import scan_licenses
+from shelfwise.llm.line_dedup import remove_common_lines
 from shelfwise.llm.quality import fit_quality_model, score_quality
 from shelfwise.llm.sentencepiece_codec import encode_documents
 from shelfwise.llm.simhash import near_duplicate_groups
 from shelfwise.llm.substring_dedup import remove_repeated_passages
 from shelfwise.llm.url_filter import Rule, filter_urls
+from shelfwise.llm.vector_codes import compress_vectors
 from shelfwise.llm.vector_dedup import near_duplicate_vectors
 from shelfwise.llm.warc import read_archives, write_archives
+from shelfwise.operators.joins import salted_join
 from shelfwise.session import work_dir
 from shelfwise.sources.tables import read_table
 
@@ -109,3 +114,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archives(read_table(spark, data_dir, "pages"), folder)
     columns = [F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return read_archives(spark, folder).select(*columns)
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document stand in many documents, and a digest of the rest."""
+    kept = remove_common_lines(read_table(spark, data_dir, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five corpus filters remove at each step of every order, per source."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code and error, its label's total error, and a digest of the codebooks."""
+    coded, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    code = F.lower(F.hex("codes")).alias("code")
+    result = salted_join(coded, totals, "label", "of_label")
+    return result.select(F.col("id").alias("vec_id"), code, "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -10,11 +10,12 @@ from math import inf
 from os.path import commonprefix
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from shelfwise.llm.words import text_slices
+
 #: Stands for a space in a model's pieces. Texts and pieces are compared with real spaces here, so a text
 #: that holds this character itself keeps it, spelled in bytes.
 SPACE_MARK = "▁"
@@ -22,8 +23,8 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 LETTER = "[A-Za-zÀ-ɏ]"
 TEXT_PIECE, BYTE_PIECE, USER_PIECE = 1, 6, 4
-#: Characters encoded at a time, and words whose ids are remembered; both bound a task's memory.
-CHUNK_CHARS, KNOWN_WORDS = 1 << 21, 600_000
+#: Bytes encoded at a time, and words whose ids are remembered; both bound a task's memory.
+CHUNK_BYTES, KNOWN_WORDS = 1 << 21, 600_000
 SPACED = re.compile(" +[^ ]*")
 
 
@@ -126,7 +127,7 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, known = PieceModel(shared.value), {}
         for batch in source:
-            for rows in _chunks(batch):
+            for rows in text_slices(batch, 1, CHUNK_BYTES):
                 texts = rows.column(1).to_pylist()
                 ids = codec.encode([x or "" for x in texts], known)
                 lossless = [codec.decode(k) == (x or "") for k, x in zip(ids, texts)]
@@ -150,16 +151,3 @@ def decode_documents(encoded: DataFrame, model: bytes, id_col: str = "id", ids_c
 
     rows = encoded.select(F.col(id_col).cast("bigint").alias("id"), F.col(ids_col).alias("ids"))
     return rows.mapInArrow(batches, "id bigint, text string")
-
-
-def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about ``CHUNK_CHARS`` characters, each of a row at least."""
-    lengths = pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
-    start, chars = 0, 0
-    for row, length in enumerate(lengths.tolist()):
-        chars += length
-        if chars >= CHUNK_CHARS:
-            yield batch.slice(start, row + 1 - start)
-            start, chars = row + 1, 0
-    if start < batch.num_rows:
-        yield batch.slice(start)

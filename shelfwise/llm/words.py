@@ -1,8 +1,12 @@
-"""Hashes of all words and word windows of a text, computed with numpy on the text's bytes."""
+"""Helpers for texts in tasks: hashes of words and word windows, and batches cut by their text's size."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Separators of words. Bytes above 127 belong to non-ASCII characters and count as letters.
 SPACES = bytes([32, *range(9, 14)])
@@ -60,3 +64,16 @@ def window_hashes(words: np.ndarray, size: int, lane: int = 0) -> np.ndarray:
         total += words[k : k + n]
     total ^= total >> np.uint64(32)
     return total * LANES[1 - lane]
+
+
+def text_slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``size`` bytes of text, each of a row at least."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    start, total = 0, 0
+    for row, length in enumerate(lengths.tolist()):
+        total += length
+        if total >= size:
+            yield batch.slice(start, row + 1 - start)
+            start, total = row + 1, 0
+    if start < batch.num_rows:
+        yield batch.slice(start)

@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.joins import salted_join
+
 SPACES = " \t\n\x0b\x0c\r"
 
 
@@ -41,7 +43,8 @@ def remove_common_lines(
 
     Only 64-bit hashes of the lines are counted and joined. The lines to drop come back as positions, which
     depend on a row's text alone, so rows find theirs by id and a hash of the text. Documents are counted
-    where they are read before anything moves: a line that stands everywhere is one count per task.
+    where they are read before anything moves: a line that stands everywhere is one count per task, and its
+    places are spread over several tasks when they meet the common lines.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text"), F.xxhash64(text).alias("digest"))
@@ -52,8 +55,9 @@ def remove_common_lines(
     hashed = rows.select("id", "digest", F.transform(F.split("text", "\n"), key_hash).alias("lines"))
     in_docs = hashed.select(F.explode(F.array_distinct("lines")).alias("line")).where("line is not null").groupBy("line").count()
     common = in_docs.where(F.col("count") >= min_docs).select("line")
-    places = hashed.select("id", "digest", F.posexplode("lines").alias("position", "line")).join(common, "line")
-    gone = places.groupBy("id", "digest").agg(F.sort_array(F.collect_set("position")).alias("gone"))
+    places = hashed.select("id", "digest", F.posexplode("lines").alias("position", "line")).where("line is not null")
+    dropped = salted_join(places, common.withColumnRenamed("line", "common"), "line", "common")
+    gone = dropped.groupBy("id", "digest").agg(F.sort_array(F.collect_set("position")).alias("gone"))
     gone = gone.withColumnsRenamed({"id": "_id", "digest": "_digest"})
 
     found = rows.join(gone, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left")

@@ -82,19 +82,21 @@ def document_term_matrix(docs: DataFrame, text_col: str = "text", keep: Sequence
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
-    """The kept columns of every document in the matrix, with ``n_words`` (the sum of its row) and
-    ``n_distinct`` (the entries of its row)."""
+    """The kept columns of every document in the matrix, with ``n_words``, the sum of its row, and
+    ``n_distinct``, the number of its entries that are not zero and belong to a word of the dictionary."""
 
     def totals(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             for k in range(batch.num_rows):
-                starts, counts = (np.asarray(batch.column(c)[k].values, dtype=np.int64) for c in (1, 2))
-                sums = np.r_[0, np.cumsum(counts)][starts]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[k].values, np.diff(sums), np.diff(starts)], ["row", "n_words", "n_distinct"])
+                rows, starts, words, counts = (batch.column(c)[k].values for c in range(4))
+                counts = counts.to_numpy()
+                entries = words.is_valid().to_numpy(zero_copy_only=False) & (counts > 0)
+                sums = [np.diff(np.r_[0, np.cumsum(x, dtype=np.int64)][starts.to_numpy()]) for x in (counts, entries)]
+                yield pa.RecordBatch.from_arrays([rows, *sums], ["row", "n_words", "n_distinct"])
 
     row = matrix.schema["rows"].dataType.elementType
     schema = StructType().add("row", row).add("n_words", "long").add("n_distinct", "long")
-    return matrix.select("rows", "starts", "counts").mapInArrow(totals, schema).select("row.*", "n_words", "n_distinct").drop("_")
+    return matrix.select("rows", "starts", "words", "counts").mapInArrow(totals, schema).select("row.*", "n_words", "n_distinct").drop("_")
 
 
 def _repeats(rows: DataFrame) -> DataFrame:

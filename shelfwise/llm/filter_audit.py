@@ -10,27 +10,37 @@ from collections.abc import Iterator, Sequence
 from itertools import permutations
 from math import factorial
 from uuid import uuid4
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from shelfwise.llm.words import text_slices
 from shelfwise.session import work_dir
 
 #: Text per shard of the matrix. A longer text has a shard of its own.
-SHARD_BYTES = 8_000_000
-#: The dictionary numbers the words of each of this many buckets on its own, so that no task sees them all.
-BUCKETS = 4096
+SHARD_BYTES = 16_000_000
+#: Text per bucket of the dictionary. Each bucket numbers its share of all words on its own.
+BUCKET_BYTES = 32_000_000
 NO_ID = np.iinfo(np.int64).max
 
 FILTERS = "ABCDE"
 
 
-def _encode(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """One shard: the words of each row with their counts, as codes into the shard's own vocabulary."""
+def _one(values: pa.Array) -> pa.ListArray:
+    """A single list that holds all the values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _encode(rows: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    """One shard: the words of each row with their counts, as codes into the shard's own vocabulary.
+
+    The vocabulary is sorted by bucket, and ``bounds`` tells where each bucket's words end.
+    """
     vocabulary: defaultdict[bytes, int] = defaultdict()
     vocabulary.default_factory = vocabulary.__len__
     starts, words, counts = [0], [], []
@@ -39,12 +49,38 @@ def _encode(rows: pa.RecordBatch) -> pa.RecordBatch:
         words.extend(map(vocabulary.__getitem__, found))
         counts.extend(found.values())
         starts.append(len(words))
-
-    def one(values: pa.Array) -> pa.ListArray:
-        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-    lists = [rows.column(0), *(pa.array(x, pa.int32()) for x in (starts, words, counts)), pa.array(list(vocabulary), pa.binary())]
-    return pa.RecordBatch.from_arrays([pa.array([uuid4().hex]), *map(one, lists)], ["shard", "rows", "starts", "words", "counts", "vocabulary"])
+    bucket = np.fromiter(map(crc32, vocabulary), dtype=np.int64, count=len(vocabulary)) % buckets
+    order = np.argsort(bucket, kind="stable")
+    code = np.empty(len(order), dtype=np.int32)
+    code[order] = np.arange(len(order))
+    bounds = np.cumsum(np.bincount(bucket, minlength=buckets)).astype(np.int32)
+    lists = {
+        "rows": rows.column(0), "starts": pa.array(starts, pa.int32()), "words": pa.array(code[np.array(words, dtype=np.int64)]),
+        "counts": pa.array(counts, pa.int32()), "vocabulary": pa.array(vocabulary, pa.binary(), size=len(vocabulary)).take(pa.array(order)),
+        "bounds": pa.array(bounds),
+    }
+    return pa.RecordBatch.from_arrays([pa.array([uuid4().hex]), *map(_one, lists.values())], ["shard", *lists])
+
+
+def _deal(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each shard's vocabulary into its buckets."""
+    for batch in source:
+        for shard, vocabulary, bounds in zip(*batch.columns):
+            ends = bounds.values.to_numpy()
+            offsets = np.r_[np.int32(0), ends]
+            present = np.flatnonzero(np.diff(offsets))
+            words = pa.ListArray.from_arrays(pa.array(offsets[np.r_[present, len(ends)]]), vocabulary.values)
+            yield pa.RecordBatch.from_arrays([pa.array([shard.as_py()] * len(present), pa.string()), present.astype(np.int32), words], ["shard", "bucket", "words"])
+
+
+def _number(table: pa.Table) -> pa.Table:
+    """Replace a bucket's words by their ranks among its distinct words, the same in every shard."""
+    words = table.column("words").combine_chunks()
+    coded = words.flatten().dictionary_encode()
+    rank = np.empty(len(coded.dictionary), dtype=np.int32)
+    rank[pc.sort_indices(coded.dictionary).to_numpy()] = np.arange(len(rank))
+    ranks = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(pc.list_value_length(words))], pa.int32()), pa.array(rank[coded.indices.to_numpy()]))
+    return pa.table({"shard": table.column("shard"), "bucket": table.column("bucket"), "ranks": ranks})
 
 
 def document_term_matrix(docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
@@ -56,29 +92,37 @@ def document_term_matrix(docs: DataFrame, text_col: str = "text", keep: Sequence
     in all shards. Null texts have no words; every row is in one shard.
 
     Each shard is first encoded with its own vocabulary, where its texts are read, and written to the shared
-    work folder. Only vocabularies, not texts, take part in numbering the words of the whole table.
+    work folder. Only vocabularies, not texts, are shuffled to number the words of the whole table. A word
+    that stands in every document is sent once per shard.
     """
+    total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    buckets = total // BUCKET_BYTES + 1
 
     def encode(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_encode(rows) for batch in source for rows in text_slices(batch, 1, SHARD_BYTES))
+        return (_encode(rows, buckets) for batch in source for rows in text_slices(batch, 1, SHARD_BYTES))
 
     texts = docs.select(F.struct(F.lit(0).alias("_"), *keep).alias("row"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
-    row = texts.schema["row"].dataType
-    schema = StructType.fromDDL("shard string, starts array<int>, words array<int>, counts array<int>, vocabulary array<binary>")
-    schema = StructType([schema["shard"], *StructType.fromDDL(f"rows array<{row.simpleString()}>"), *schema.fields[1:]])
+    lists = StructType.fromDDL("starts array<int>, words array<int>, counts array<int>, vocabulary array<binary>, bounds array<int>")
+    schema = StructType([*StructType().add("shard", "string").add("rows", ArrayType(texts.schema["row"].dataType)), *lists])
     folder = work_dir(docs.sparkSession, "term_matrix")
-    texts.mapInArrow(encode, schema).write.parquet(folder)
+    texts.mapInArrow(encode, schema).write.option("compression", "zstd").parquet(folder)
     shards = docs.sparkSession.read.schema(schema).parquet(folder)
 
-    local = shards.select("shard", F.posexplode("vocabulary").alias("code", "word"))
-    bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("word"))
-    number = ((rank - 1).cast("bigint") * BUCKETS + F.col("bucket")).alias("number")
-    dictionary = local.select("word").distinct().select("word", bucket).select("word", number)
-    coded = local.join(dictionary, "word").groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("code", "number"))).alias("numbers"))
-    coded = coded.select("shard", F.col("numbers.number").alias("numbers"))
-    numbered = F.transform("words", lambda code: F.get("numbers", code)).alias("words")
-    return shards.join(coded, "shard", "left").select("shard", "rows", "starts", numbered, "counts")
+    dealt = shards.select("shard", "vocabulary", "bounds").mapInArrow(_deal, "shard string, bucket int, words array<binary>")
+    numbered = dealt.groupBy("bucket").applyInArrow(_number, "shard string, bucket int, ranks array<int>")
+
+    def renumber(table: pa.Table, ranks: pa.Table) -> pa.Table:
+        ranks = ranks.sort_by("bucket")
+        lists = ranks.column("ranks").combine_chunks()
+        bucket = np.repeat(ranks.column("bucket").to_numpy(), pc.list_value_length(lists).to_numpy())
+        numbers = lists.flatten().to_numpy().astype(np.int64) * buckets + bucket
+        words = numbers[table.column("words").combine_chunks().flatten().to_numpy()]
+        return table.set_column(table.column_names.index("words"), "words", _one(pa.array(words)))
+
+    stored = shards.schema
+    matrix = StructType([*(stored[c] for c in ("shard", "rows", "starts")), StructField("words", ArrayType(LongType())), stored["counts"]])
+    rows = shards.select("shard", "rows", "starts", "words", "counts").groupBy("shard")
+    return rows.cogroup(numbered.groupBy("shard")).applyInArrow(renumber, matrix)
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:

@@ -80,6 +80,7 @@ def test_against_every_order(spark):
 
 def test_matrix_holds_all_word_counts(spark, monkeypatch):
     monkeypatch.setattr("shelfwise.llm.filter_audit.SHARD_BYTES", 20_000)
+    monkeypatch.setattr("shelfwise.llm.filter_audit.BUCKET_BYTES", 100_000)
     rows = _rows()
     matrix = document_term_matrix(spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA), keep=["doc_id", "text"])
     shards, numbers = matrix.collect(), {}

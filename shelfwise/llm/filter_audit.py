@@ -43,20 +43,20 @@ def _encode(rows: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     """
     vocabulary: defaultdict[bytes, int] = defaultdict()
     vocabulary.default_factory = vocabulary.__len__
-    starts, words, counts = [0], [], []
-    for text in rows.column(1).to_pylist():
-        found = Counter(text.split())  # bytes split at ASCII white space
-        words.extend(map(vocabulary.__getitem__, found))
-        counts.extend(found.values())
-        starts.append(len(words))
+    words, counts = [], []
+    for text in rows.column(1):
+        found = Counter(text.as_py().split())  # bytes split at ASCII white space
+        words.append(np.fromiter(map(vocabulary.__getitem__, found), dtype=np.int32, count=len(found)))
+        counts.append(np.fromiter(found.values(), dtype=np.int32, count=len(found)))
+    starts = np.r_[0, np.cumsum([len(x) for x in words])].astype(np.int32)
     bucket = np.fromiter(map(crc32, vocabulary), dtype=np.int64, count=len(vocabulary)) % buckets
     order = np.argsort(bucket, kind="stable")
     code = np.empty(len(order), dtype=np.int32)
     code[order] = np.arange(len(order))
     bounds = np.cumsum(np.bincount(bucket, minlength=buckets)).astype(np.int32)
     lists = {
-        "rows": rows.column(0), "starts": pa.array(starts, pa.int32()), "words": pa.array(code[np.array(words, dtype=np.int64)]),
-        "counts": pa.array(counts, pa.int32()), "vocabulary": pa.array(vocabulary, pa.binary(), size=len(vocabulary)).take(pa.array(order)),
+        "rows": rows.column(0), "starts": pa.array(starts), "words": pa.array(code[np.concatenate(words)]),
+        "counts": pa.array(np.concatenate(counts)), "vocabulary": pa.array(vocabulary, pa.binary(), size=len(vocabulary)).take(pa.array(order)),
         "bounds": pa.array(bounds),
     }
     return pa.RecordBatch.from_arrays([pa.array([uuid4().hex]), *map(_one, lists.values())], ["shard", *lists])

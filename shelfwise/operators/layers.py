@@ -28,6 +28,21 @@ def replace_months(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.select(*cols).unionByName(batch.select(*cols))
 
 
+def layer_changes(existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """What merging ``batch`` changes in the stored layer: ``change``, ``copies`` and the row, per distinct row.
+
+    Rows are compared whole, with their number of copies: ``added`` if the merged layer holds more of them, ``removed``
+    if it holds fewer, and left out if as many. Only months of the batch can differ, so only those are compared.
+    """
+    months = batch_months(batch).toDF("_y", "_m")
+    touched = [existing.crawl_year.eqNullSafe(months._y), existing.crawl_month.eqNullSafe(months._m)]
+    before = existing.join(months, touched, "left_semi").select(*CLEANED_COLUMNS, F.lit(-1).alias("copies"))
+    both = before.unionByName(batch.select(*CLEANED_COLUMNS, F.lit(1).alias("copies")))
+    changed = both.groupBy(*CLEANED_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+    change = F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change")
+    return changed.select(change, F.abs("copies").alias("copies"), *CLEANED_COLUMNS)
+
+
 def month_replacement_report(existing: DataFrame, batch: DataFrame, raw: DataFrame) -> DataFrame:
     """Per crawl month in either the stored layer or the batch: rows before and after, and raw files."""
     before = existing.groupBy("crawl_year", "crawl_month").agg(F.count(F.lit(1)).alias("rows_before"))

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import layers, reports
+from shelfwise.operators import layers, reports, summaries
 from shelfwise.operators.checks import broken_rules, rule_checks
 from shelfwise.operators.cleaning import clean_raw_rows
 from shelfwise.operators.star import audit_star_keys as audit_keys
@@ -85,6 +85,27 @@ UNION ALL SELECT {", ".join(CLEANED_COLUMNS)} FROM b
 """
 
 
+def layer_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that merging the new delivery adds to the stored layer and removes from it, with their copies."""
+    return layers.layer_changes(_stored(spark, data_dir), clean_raw_rows(_raw(spark, data_dir)))
+
+
+LAYER_CHANGE_FEED_SQL = f"""
+WITH a AS ({REPLACE_CLEANED_MONTHS_SQL}),
+b AS (SELECT {", ".join(CLEANED_COLUMNS)} FROM transformed_listings)
+SELECT 'added' AS change, COUNT(*) AS copies, * FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM b) AS x GROUP BY ALL
+UNION ALL
+SELECT 'removed', COUNT(*), * FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM a) AS y GROUP BY ALL
+"""
+
+
+def month_span_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct products and price quartiles of every span of crawl months, from one stored summary per month."""
+    path = f"{work_dir(spark, 'month_span_summaries')}/months"
+    write_unpartitioned(summaries.summarize_months(_stored(spark, data_dir)), path)
+    return summaries.summarize_spans(spark.read.parquet(path))
+
+
 def answer_standing_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and merge the raw delivery, then answer the ten standing questions on the refreshed layer."""
     return standing_answers(replace_cleaned_months(spark, data_dir))

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("listing_rows", "transformed_listings", "raw_file_events")
+TABLES = ("listing_rows", "transformed_listings", "raw_file_events", "events")
 
 
 def data_root() -> str:

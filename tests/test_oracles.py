@@ -2,10 +2,10 @@
 
 import pytest
 
-from shelfwise.plans import events, jobs, raw, reports
+from shelfwise.plans import activity, events, jobs, prices, raw, reports
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 
-MODULES = (reports, raw, events, jobs)
+MODULES = (reports, raw, events, jobs, prices, activity)
 CASES = sorted(
     (m.__name__.rsplit(".", 1)[1], name[:-4].lower())
     for m in MODULES

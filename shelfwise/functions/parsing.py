@@ -130,3 +130,9 @@ def utc_year(ts: ColumnLike) -> Column:
 def utc_month(ts: ColumnLike) -> Column:
     """Month (1-12) of an instant in UTC."""
     return F.month(utc_date(ts))
+
+
+def clock_micros(column: str) -> Column:
+    """Microseconds from 1970 to a time as its clock reads; for a time without zone, no session setting matters."""
+    seconds = F.unix_date(F.to_date(column)).cast("bigint") * 86_400 + F.hour(column) * 3600 + F.minute(column) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), column) * 1_000_000).cast("bigint")

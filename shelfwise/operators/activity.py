@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.parsing import clock_micros
+
 PURCHASE_STEPS = ("signup", "view", "click", "purchase")
 
 #: The kinds of JSON values, by the beginning of their types' names.
@@ -28,9 +30,7 @@ def funnel(events: DataFrame, steps: Sequence[str] = PURCHASE_STEPS, hours: int
     before, which therefore holds all chains that start in it. A very busy user is many periods.
     """
     known = events.where("user_id is not null and ts is not null").where(F.col("event_type").isin(*steps))
-    # Whole seconds number the periods, whatever the session's time zone does to the clock.
-    second = F.unix_date(F.to_date("ts")) * 86_400 + F.hour("ts") * 3600 + F.minute("ts") * 60 + F.second("ts")
-    period = F.floor(second / (hours * 3600))
+    period = F.floor(clock_micros("ts") / (hours * 3_600_000_000))
     rows = known.select("user_id", "ts", "event_type", period.alias("starts_in")).distinct()
     rows = rows.withColumn("period", F.explode(F.array(F.col("starts_in"), F.col("starts_in") - 1)))
 

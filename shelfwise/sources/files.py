@@ -28,10 +28,11 @@ def read_raw_csv(spark: SparkSession, path: str, infer_schema: bool = False, **o
 
 
 def write_csv_delivery(df: DataFrame, path: str) -> None:
-    """Write rows as a CSV delivery with a header, keeping padding spaces as they are."""
+    """Write rows as a CSV delivery with a header, keeping padding spaces as they are and doubling quotes."""
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -23,17 +23,69 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 LETTER = "[A-Za-zÀ-ɏ]"
 TEXT_PIECE, BYTE_PIECE, USER_PIECE = 1, 6, 4
+BPE = 2
 #: Bytes encoded at a time, and words whose ids are remembered; both bound a task's memory.
 CHUNK_BYTES, KNOWN_WORDS = 1 << 21, 600_000
+KNOWN_PAIRS = 1_000_000
 SPACED = re.compile(" +[^ ]*")
 
 
+class MergeOrder:
+    """Tells which pieces can stand side by side after byte-pair encoding.
+
+    ``rank`` holds the pieces that merges make; those of lower rank are made first, and of equal rank the leftmost.
+    ``known`` remembers the answers for up to ``KNOWN_PAIRS`` pairs.
+    """
+
+    def __init__(self, rank: dict[str, float]):
+        self.rank = rank
+        self.halves: dict[str, tuple[str, str] | None] = {}
+        self.known: dict[tuple[str, str], bool] = {}
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether the merges of the two pieces' joined text lead to these two pieces; the left one may be empty."""
+        if len(self.known) >= KNOWN_PAIRS:
+            self.known.clear()
+        answer = self.made(right) and (not left or self.made(left) and self._no_merge_between(left, right, inf))
+        self.known[left, right] = answer
+        return answer
+
+    def made(self, piece: str) -> bool:
+        """Whether merging the piece's own text leads to the piece."""
+        return len(piece) == 1 or self._split(piece) is not None
+
+    def _split(self, piece: str) -> tuple[str, str] | None:
+        """The two pieces whose merge makes this one; None if other merges prevent it."""
+        if piece not in self.halves:
+            ways = ((piece[:k], piece[k:]) for k in range(1, len(piece)))
+            known = (w for w in ways if all(len(x) == 1 or x in self.rank and self.made(x) for x in w))
+            self.halves[piece] = next((w for w in known if self._no_merge_between(*w, self.rank[piece])), None)
+        return self.halves[piece]
+
+    def _no_merge_between(self, left: str, right: str, limit: float) -> bool:
+        """Undo the merges of both pieces, last ones first. At no time may the two symbols at the border have a
+        merge that comes before the one undone last, as it would have joined them."""
+        inclusive = False
+        while True:
+            across = self.rank.get(left + right, inf)
+            if across < limit or inclusive and across == limit:
+                return False
+            of_left, of_right = (self.rank[x] if len(x) > 1 else -inf for x in (left, right))
+            if of_left == of_right == -inf:
+                return True
+            # Of equal merges the leftmost comes first: one inside the left piece before, one inside the right after.
+            if of_left > of_right:
+                limit, inclusive, left = of_left, False, self._split(left)[1]
+            else:
+                limit, inclusive, right = of_right, True, self._split(right)[0]
+
+
 class PieceModel:
     """The pieces and scores of a SentencePiece model file.
 
-    A word's encoding is the sequence of pieces with the largest sum of scores. Where several have the
-    largest sum, the one whose last piece is longest wins. Characters without a piece are spelled in
-    UTF-8 byte pieces.
+    In a unigram model, a word's encoding is the sequence of pieces with the largest sum of scores. Where several
+    have the largest sum, the one whose last piece is longest wins. In a BPE model, scores say which neighbours are
+    merged first, and the encoding is what those merges leave. Characters without a piece are spelled in UTF-8 byte pieces.
     """
 
     def __init__(self, model: bytes):
@@ -50,6 +102,11 @@ class PieceModel:
         self.bytes = [spelled[b] for b in range(256)]
         self.unknown = min(score for score, _ in pieces.values()) - UNKNOWN_PENALTY
         self.ids = {piece: k for piece, (_, k) in pieces.items()}
+        self.merges = None
+        if proto.trainer_spec.model_type == BPE:
+            if any(p.type == USER_PIECE for p in proto.pieces):
+                raise ValueError("BPE models with pieces defined by users are not supported")
+            self.merges = MergeOrder({piece: -score for piece, (score, _) in pieces.items() if len(piece) > 1})
         #: The score of every ending of a piece; minus infinity if it is no piece itself.
         self.endings = {x[k:]: -inf for x in pieces for k in range(len(x))} | {x: score for x, (score, _) in pieces.items()}
         texts = {k: piece.encode() for piece, (_, k) in pieces.items()} | {k: bytes([b]) for b, k in spelled.items()}
@@ -64,42 +121,67 @@ class PieceModel:
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
         """The piece ids of every part of a marked word, each given once.
 
-        The words are visited in sorted order, which is the depth-first order of their trie. ``scores``
-        and ``last`` hold the forward search on the path from the root to the current word's end: what
+        The words are visited in sorted order, which is the depth-first order of their trie. ``last`` and
+        ``scores`` hold the forward search on the path from the root to the current word's end: what
         belongs to the prefix that a word shares with the one before is kept, and only the rest is
         searched.
         """
-        endings, unknown = self.endings.get, self.unknown
+        search = self._search_merges if self.merges else self._search_scores
+        last: list[str] = [""]  # last piece of the best path to here
         scores: list[float] = [0.0]
-        last: list[int] = [0]  # start of the last piece of the best path to here
         before = ""
         for word in sorted(words):
             shared = len(commonprefix((before, word)))
-            del scores[shared + 1 :], last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                first = end - 1
-                best = scores[first] + unknown
-                for start in range(first, -1, -1):
-                    ending = endings(word[start:end])
-                    if ending is None:
-                        break
-                    score = scores[start] + ending
-                    if score >= best:
-                        best, first = score, start
-                scores.append(best)
-                last.append(first)
+            del last[shared + 1 :], scores[shared + 1 :]
+            search(word, last, scores)
             before = word
             ids, end = [], len(word)
             while end:
-                start = last[end]
-                piece = self.ids.get(word[start:end])
-                if piece is not None:
-                    ids.append(piece)
+                piece = last[end]
+                known = self.ids.get(piece)
+                if known is not None:
+                    ids.append(known)
                 else:
-                    ids.extend(self.bytes[b] for b in reversed(word[start:end].encode()))
-                end = start
+                    ids.extend(self.bytes[b] for b in reversed(piece.encode()))
+                end -= len(piece)
             yield word, tuple(reversed(ids))
 
+    def _search_scores(self, word: str, last: list[str], scores: list[float]) -> None:
+        """Extend the search to the word's end: each prefix ends in the piece that gives the largest sum of scores."""
+        endings, unknown = self.endings.get, self.unknown
+        for end in range(len(last), len(word) + 1):
+            first = end - 1
+            best = scores[first] + unknown
+            for start in range(first, -1, -1):
+                ending = endings(word[start:end])
+                if ending is None:
+                    break
+                score = scores[start] + ending
+                if score >= best:
+                    best, first = score, start
+            scores.append(best)
+            last.append(word[first:end])
+
+    def _search_merges(self, word: str, last: list[str], scores: list[float]) -> None:
+        """Extend the search to the word's end: each prefix ends in the one piece that its merges leave beside the
+        last piece before it. Merges have no sums, so ``scores`` stays as it is."""
+        endings, known, stay_apart = self.endings.get, self.merges.known.get, self.merges.stay_apart
+        for end in range(len(last), len(word) + 1):
+            found = word[end - 1]
+            for start in range(end - 1, -1, -1):
+                piece = word[start:end]
+                ending = endings(piece)
+                if ending is None:
+                    break
+                if ending > -inf:
+                    apart = known((last[start], piece))
+                    if apart is None:
+                        apart = stay_apart(last[start], piece)
+                    if apart:
+                        found = piece
+                        break
+            last.append(found)
+
     def encode(self, texts: list[str], known: dict[str, tuple[int, ...]]) -> list[list[int]]:
         """Piece ids of each text. ``known`` maps marked words, without their first space, to ids; it grows."""
         marked = [x.split(" ") if x and x[0] != " " and "  " not in x else [w[1:] for w in SPACED.findall(" " + x)] if x else [] for x in texts]

@@ -1,9 +1,9 @@
-"""SentencePiece encoding against an exhaustive search for the best pieces, and exact decoding."""
+"""SentencePiece encoding against the model's own encoder and an exhaustive search, and exact decoding."""
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import sentencepiece_model_pb2
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from shelfwise.llm.queries import tokenizer_model
 from shelfwise.llm.sentencepiece_codec import PieceModel, decode_documents, encode_documents
@@ -16,6 +16,33 @@ def codec():
     return PieceModel(tokenizer_model())
 
 
+@pytest.fixture(scope="module")
+def unigram():
+    """The same pieces, with their scores read as those of a unigram model."""
+    proto = sentencepiece_model_pb2.ModelProto.FromString(tokenizer_model())
+    proto.trainer_spec.model_type = 1
+    return PieceModel(proto.SerializeToString())
+
+
+@pytest.fixture(scope="module")
+def library():
+    return SentencePieceProcessor(model_proto=tokenizer_model())
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.text(st.sampled_from("aaathhee  insro,.\n\tSI019é日🙂"), max_size=40))
+def test_same_ids_as_the_models_own_encoder(codec, library, text):
+    assert codec.encode([text], {})[0] == library.encode(text)
+
+
+def test_same_ids_on_documents(spark, sf001, library):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    rows = encode_documents(docs, tokenizer_model()).collect()
+    assert len(rows) == len(texts)
+    assert [r.id for r in rows if (r.token_ids or []) != library.encode(texts[r.id])] == []
+
+
 def _best_score(codec, scores, text):
     """The largest sum of scores over all ways to cut the whole text into pieces."""
     best = [0.0]
@@ -27,7 +54,8 @@ def _best_score(codec, scores, text):
 
 @settings(max_examples=200, deadline=None)
 @given(st.text(st.sampled_from("theandou ing,.\n\tSI019é▁日🙂"), max_size=60))
-def test_best_pieces_and_round_trip(codec, text):
+def test_best_pieces_and_round_trip(unigram, text):
+    codec = unigram
     ids = codec.encode([text], {})[0]
     assert codec.decode(ids) == text
     if text:

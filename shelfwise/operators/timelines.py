@@ -130,3 +130,41 @@ def review_growth_by_discount(cleaned: DataFrame) -> DataFrame:
         F.median(F.when(F.col("discounted"), F.col("growth"))).alias("discounted_growth"),
         F.median(F.when(~F.col("discounted"), F.col("growth"))).alias("other_growth"),
     )
+
+
+def verify_discount_claims(cleaned: DataFrame, days: int = 30) -> DataFrame:
+    """Each time a product is marked as discounted, with its lowest price in the ``days`` before.
+
+    ``verdict`` is ``genuine`` if the price is below that, ``not genuine`` if it isn't, and ``unknown`` without an earlier price.
+    A product's price at a time is the lowest of its rows there.
+
+    The days before a time are its own day up to it, the whole days before, and the end of the first day. Whole days
+    are looked up in one row per day, which enters a day as its first price, so no task sees a product's whole past.
+    """
+    day = 86_400_000_000
+    priced = cleaned.where("product_name is not null and collected_at is not null and current_discounted_price is not null")
+    times = priced.groupBy("product_name", F.unix_micros("collected_at").alias("at")).agg(
+        F.min("current_discounted_price").alias("price"), F.max("discount_flag").alias("discounted")
+    )
+    points = times.select("product_name", F.floor(F.col("at") / day).alias("day"), "at", "price")
+    whole_days = Window.partitionBy("product_name").orderBy("day").rangeBetween(1 - days, -1)
+    earlier = points.groupBy("product_name", "day").agg(F.min("price").alias("price"))
+    earlier = earlier.select("product_name", "day", F.lit(-(1 << 62)).alias("at"), F.min("price").over(whole_days).alias("price"))
+
+    claims = times.where("discounted = 1")
+    since = F.col("at") - days * day
+    asked = F.array(F.struct("at", F.lit(False).alias("first_day")), F.struct(since.alias("at"), F.lit(True).alias("first_day")))
+    claims = claims.select("product_name", F.struct("at", "price").alias("claim"), F.inline(asked)).withColumn("day", F.floor(F.col("at") / day))
+
+    events = points.unionByName(earlier).unionByName(claims, allowMissingColumns=True)
+    one_day = Window.partitionBy("product_name", "day")
+    before = F.min("price").over(one_day.orderBy("at").rangeBetween(Window.unboundedPreceding, -1))
+    after = F.min("price").over(one_day.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    found = events.withColumns({"before": before, "after": after}).where("claim is not null")
+    lowest = F.min(F.when(F.col("first_day"), F.col("after")).otherwise(F.col("before")))
+    price = F.col("claim.price")
+    verdict = F.when(F.col("lowest").isNull(), "unknown").when(price < F.col("lowest"), "genuine").otherwise("not genuine")
+    return found.groupBy("product_name", "claim").agg(lowest.alias("lowest")).select(
+        "product_name", F.timestamp_micros("claim.at").alias("collected_at"), price.alias("price"),
+        F.col("lowest").alias("lowest_prior_price"), verdict.alias("verdict"),
+    )

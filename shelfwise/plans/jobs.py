@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import layers, reports, summaries
+from shelfwise.operators import layers, reports, summaries, upkeep
 from shelfwise.operators.checks import broken_rules, rule_checks
 from shelfwise.operators.cleaning import clean_raw_rows
 from shelfwise.operators.star import audit_star_keys as audit_keys
@@ -99,6 +99,24 @@ SELECT 'removed', COUNT(*), * FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM a)
 """
 
 
+def withdraw_delivery_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the raw delivery into the stored layer, then take its newest file back out; return the layer."""
+    raw, stored, path = _raw(spark, data_dir), _stored(spark, data_dir), f"{work_dir(spark, 'withdraw_delivery_file')}/transformed"
+    write_partitioned(stored, path)
+    run_cleaning(spark, raw, path)
+    newest = raw.agg(F.max(F.struct("file_modified_at", "source_file")).alias("newest")).first().newest
+    if newest:
+        upkeep.withdraw_file(spark, path, raw, stored, newest.source_file)
+    return read_cleaned(spark, path)
+
+
+WITHDRAW_DELIVERY_FILE_SQL = f"""
+WITH newest AS (SELECT source_file FROM listing_rows ORDER BY file_modified_at DESC, source_file DESC LIMIT 1),
+rest AS (SELECT * FROM listing_rows WHERE source_file <> (SELECT source_file FROM newest))
+{REPLACE_CLEANED_MONTHS_SQL.replace("listing_rows", "rest").replace("WITH b AS", ", b AS", 1).strip()}
+"""
+
+
 def month_span_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct products and price quartiles of every span of crawl months, from one stored summary per month."""
     path = f"{work_dir(spark, 'month_span_summaries')}/months"

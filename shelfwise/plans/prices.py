@@ -52,6 +52,23 @@ FROM o GROUP BY ALL
 """
 
 
+def verify_discount_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each advertised discount against the lowest price the product had in the 30 days before."""
+    return timelines.verify_discount_claims(read_table(spark, data_dir, "transformed_listings"))
+
+
+VERIFY_DISCOUNT_CLAIMS_SQL = """
+WITH t AS (
+  SELECT product_name, collected_at, MIN(current_discounted_price) AS price, MAX(discount_flag) AS d FROM transformed_listings
+  WHERE product_name IS NOT NULL AND collected_at IS NOT NULL AND current_discounted_price IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT *, MIN(price) OVER (PARTITION BY product_name ORDER BY collected_at
+             RANGE BETWEEN INTERVAL 720 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS low FROM t)
+SELECT product_name, collected_at, price, low AS lowest_prior_price,
+       CASE WHEN low IS NULL THEN 'unknown' WHEN price < low THEN 'genuine' ELSE 'not genuine' END AS verdict
+FROM l WHERE d = 1
+"""
+
+
 def review_growth_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each product's reviews grow after discounted and after other observations."""
     return timelines.review_growth_by_discount(read_table(spark, data_dir, "transformed_listings"))

@@ -49,6 +49,12 @@ def read_cleaned(spark: SparkSession, path: str, schema=CLEANED_SCHEMA) -> DataF
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
+def month_dir(root: str, year: int | None, month: int | None) -> str:
+    """The folder of one crawl month in a month-partitioned layer."""
+    names = ("__HIVE_DEFAULT_PARTITION__" if x is None else x for x in (year, month))
+    return "{}/crawl_year={}/crawl_month={}".format(root, *names)
+
+
 def write_partitioned(df: DataFrame, path: str, by: Iterable[str] = PARTITION_COLUMNS) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions present in ``df``.
 

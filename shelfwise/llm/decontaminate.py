@@ -26,6 +26,29 @@ def _shingles(text: str, size: int) -> set[tuple[str, ...]]:
     return set(zip(*(words[k:] for k in range(size))))
 
 
+class Signatures:
+    """The MinHash minima of one partition's items: for each function, sorted, with the items they belong to."""
+
+    def __init__(self, items: list[int], minima: np.ndarray, bits: int):
+        order = np.argsort(minima, axis=1, kind="stable")
+        self.minima = np.take_along_axis(minima, order, axis=1)  # function x item
+        self.items = np.array(items, dtype=np.int32)[order]
+        # Which low bits the minima have, one bit each: a quick test that nearly all windows fail.
+        self.low = np.uint64((1 << bits) - 1)
+        known = np.zeros((len(minima), 1 << bits), dtype=bool)
+        np.put_along_axis(known, (minima & self.low).astype(np.int64), True, axis=1)
+        self.known = np.packbits(known, axis=1, bitorder="little")
+
+    def matches(self, function: int, values: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(position, item) of the values that are an item's minimum."""
+        low = values & self.low
+        hits = np.flatnonzero(self.known[function][low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1)
+        first, end = (np.searchsorted(self.minima[function], values[hits], side=side) for side in ("left", "right"))
+        for k in np.flatnonzero(first < end):
+            for item in self.items[function, first[k] : end[k]].tolist():
+                yield int(hits[k]), item
+
+
 class ItemIndex:
     """MinHash signatures of benchmark items, partitioned by the items' sizes.
 
@@ -35,34 +58,31 @@ class ItemIndex:
     one window of its partition, and the two sets are of comparable size however long the text is.
     With the default 64 functions an item with 80 % of its shingles in a window fails to share a
     minimum with it about once in a million cases, at worst.
+
+    An item takes 12 bytes per function, up to 16 bytes per function and partition for the quick test, and its text.
     """
 
     def __init__(self, items: list[tuple[int, str]], shingle_words: int, hashes: int = 64):
         random = np.random.default_rng(7)
         self.size = shingle_words
         self.factors = random.integers(1, 1 << 63, size=hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.items: list[tuple[int, set]] = []
+        self.items: list[tuple[int, str, int]] = []  # id, text in lower case, distinct shingles
         self.short: dict[int, list[int]] = {}
-        self.partitions: dict[int, dict[tuple[int, int], list[int]]] = {}
+        signatures: dict[int, dict[int, np.ndarray]] = {}
         hasher = WordHasher(NOT_ALPHANUMERIC)
         for item_id, text in items:
             text = text.lower()
-            if shingles := _shingles(text, shingle_words):
+            if shingles := len(_shingles(text, shingle_words)):
                 hashed = window_hashes(hasher(text.encode())[2], shingle_words)
-                if len(shingles) <= SHORT:
+                if shingles <= SHORT:
                     for shingle in set(hashed.tolist()):
                         self.short.setdefault(shingle, []).append(len(self.items))
                 else:
-                    partition = self.partitions.setdefault(1 << (len(shingles) - 1).bit_length(), {})
-                    for k, factor in enumerate(self.factors):
-                        partition.setdefault((k, int((hashed * factor).min())), []).append(len(self.items))
-                self.items.append((item_id, shingles))
-        # Which low bits a partition's minima have: a quick test that nearly all windows fail.
-        self.low = np.uint64((1 << max(16, len(self.items).bit_length() + 8)) - 1)
-        self.known = {s: np.zeros((hashes, int(self.low) + 1), dtype=bool) for s in self.partitions}
-        for s, partition in self.partitions.items():
-            for k, minimum in partition:
-                self.known[s][k, minimum & int(self.low)] = True
+                    partition = signatures.setdefault(1 << (shingles - 1).bit_length(), {})
+                    partition[len(self.items)] = (hashed * self.factors[:, None]).min(axis=1)
+                self.items.append((item_id, text, shingles))
+        self.partitions = {s: Signatures(list(x), np.stack(list(x.values()), axis=1), len(x).bit_length() + 5) for s, x in signatures.items()}
+        self.low = np.uint64((1 << len(self.short).bit_length() + 8) - 1)
         self.known_short = np.zeros(int(self.low) + 1, dtype=bool)
         self.known_short[[shingle & int(self.low) for shingle in self.short]] = True
 
@@ -82,9 +102,8 @@ class ItemIndex:
             while size <= largest:
                 if size in self.partitions:
                     windows = np.minimum(minima, np.append(minima[1:], minima[-1]))
-                    for w in np.flatnonzero(self.known[size][k][windows & self.low]):
-                        for item in self.partitions[size].get((k, int(windows[w])), ()):
-                            yield int(w) * size, (int(w) + 2) * size, item
+                    for w, item in self.partitions[size].matches(k, windows):
+                        yield w * size, (w + 2) * size, item
                 minima = np.pad(minima, (0, len(minima) % 2), mode="edge")
                 minima = np.minimum(minima[::2], minima[1::2])
                 size *= 2
@@ -108,7 +127,7 @@ class ItemIndex:
         for text, item in sorted(found):
             if text != shingles[0]:
                 shingles = text, _shingles(lower[text], self.size)
-            yield text, item, len(self.items[item][1] & shingles[1])
+            yield text, item, len(_shingles(self.items[item][1], self.size) & shingles[1])
 
 
 def _item_blocks(items: DataFrame, size: int) -> Iterator[list[tuple[int, str]]]:
@@ -162,9 +181,9 @@ def _matches(texts: pa.Array, index: ItemIndex, hasher: WordHasher, containment:
         chars += len(chunk[-1])
         if chars >= CHUNK_CHARS or position == len(texts) - 1:
             for at, item, shared in index.search(chunk, hasher):
-                item_id, shingles = index.items[item]
-                if shared >= containment * len(shingles):
-                    found[position + 1 - len(chunk) + at].append({"item_id": item_id, "shared": shared, "shingles": len(shingles)})
+                item_id, _, shingles = index.items[item]
+                if shared >= containment * shingles:
+                    found[position + 1 - len(chunk) + at].append({"item_id": item_id, "shared": shared, "shingles": shingles})
             chunk, chars = [], 0
     return found
 

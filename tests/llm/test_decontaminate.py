@@ -1,8 +1,9 @@
 """Benchmark items found in documents against a comparison of all shingles."""
 
+import pickle
 import random
 
-from shelfwise.llm.decontaminate import find_benchmark_items
+from shelfwise.llm.decontaminate import ItemIndex, find_benchmark_items
 
 DOCS, ITEMS = "doc_id long, text string, item_id string", "item_id long, text string"
 
@@ -62,3 +63,10 @@ def test_empty_tables(spark):
     assert find_benchmark_items(docs, items).count() == 1
     assert find_benchmark_items(docs.limit(0), items).collect() == []
     assert find_benchmark_items(docs, items.limit(0)).collect() == []
+
+
+def test_index_of_many_items_is_small():
+    """Every executor holds the index, so its size must follow that of the items."""
+    random.seed(2)
+    items = [(k, " ".join(random.choice("abcdefghij") * random.randrange(1, 9) for _ in range(random.choice([7, 20, 60, 110])))) for k in range(15_000)]
+    assert len(pickle.dumps(ItemIndex(items, 5))) < 30_000_000

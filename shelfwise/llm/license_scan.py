@@ -10,24 +10,11 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.license_texts import TEMPLATES
+
 #: Phrases that are a license mark wherever their words follow each other.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
-#: Notices as they are commonly written, with their labels.
-TEMPLATES = (
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "You may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-)
-
 #: Between words stand ASCII characters other than letters and digits.
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -86,16 +73,22 @@ def scan_licenses(
 
     ``n_base`` counts the places of all phrases; ``first_word`` and ``last_word`` are the smallest and
     the largest of them, words being counted from 0. A block of text matches a template if it holds at
-    least ``containment`` of the template's different words. Blocks are the lines and, for notices that
-    are wrapped, all runs of consecutive words that are as long as the template divided by
-    ``containment``. ``labels`` joins the labels of phrases and templates, and ``score`` is the largest
-    share of a template found in a block, or 1 for a phrase.
+    least ``containment`` of the template's different words. Blocks are all runs of consecutive words, across
+    line breaks, that are as long as the template divided by ``containment``: room for comment marks or a few
+    changed words, but not for words that a long text holds here and there. ``labels`` joins the labels of
+    phrases and templates, and ``score`` is the largest share of a template found in a block, or 1 for a phrase.
 
     The join of blocks and templates is exact, and done within each row, so every row gives a row of its
     own. Words are ordered by how many documents hold them, rarest first. With ``c`` the least number of
-    common words, a block and a template can only match if the block has one of the words that are left when
-    the template's last ``c - 1`` are taken away, so only runs around these words are looked at. What
-    passes is counted. Only the templates' own words are counted over all documents, and no text is shuffled.
+    common words, three filters leave few blocks to be counted:
+
+    * prefix: a match has one of the words that are left when the template's last ``c - 1`` are taken away, so
+      only runs around these words are looked at;
+    * length: the text has at least ``c`` words;
+    * position: where such a word is the rarest that a run shares with the template, the others come later in the
+      template's order, so ``c`` of the words from there on must stand near the place.
+
+    Only the templates' own words are counted over all documents, and no text is shuffled.
 
     Null and empty texts have no words and no labels.
     """
@@ -103,37 +96,32 @@ def scan_licenses(
     texts = docs.select(F.col(id_col).alias("id"), lower.alias("text"))
     split = [(label, [w for w in re.split(SEPARATOR, notice.lower()) if w]) for label, notice in templates]
     order = _rarest_first(texts, sorted({w for _, words in split for w in words}))
-    notices, rare, fewest = [], set(), len(order)
+    notices, rare = [], set()
     for label, words in split:
         ranked = sorted(set(words), key=order.index)
         needed = ceil(containment * len(ranked))
         first = ranked[: len(ranked) - needed + 1]
         notices.append(F.struct(F.lit(label), _literal(ranked), _literal(first), F.lit(needed), F.lit(ceil(len(words) / containment))))
-        rare, fewest = rare | set(first), min(fewest, needed)
+        rare |= set(first)
     known = F.array(*notices).cast(NOTICES)
 
-    def in_lines(text: Column) -> Column:
-        lines = F.transform(F.split(text, "\n"), lambda line: F.array_intersect(_literal(order), _words(line)))
-
-        def matches(line: Column) -> Column:
-            near = F.filter(known, lambda x: F.arrays_overlap(x["rare"], line))
-            return F.transform(near, lambda x: _match(x, F.size(F.array_intersect(line, x["words"]))))
-
-        return F.flatten(F.transform(F.filter(lines, lambda x: F.size(x) >= fewest), matches))
-
     def in_runs(words: Column) -> Column:
         def best(notice: Column, place: Column) -> Column:
-            """The most words that a run around the place has in common with the notice."""
+            """The most words that a run around the place shares with the notice, the word there being the rarest."""
             run, first = notice["run"], F.greatest(place - notice["run"] + 1, F.lit(0))
+            rank = F.array_position(notice["words"], F.get(words, place)).cast("int")
+
+            def most(later: Column) -> Column:
+                def common(start: Column, size: Column) -> Column:
+                    return F.size(F.array_intersect(F.slice(words, start + 1, size), later))
 
-            def common(start: Column, size: Column) -> Column:
-                return F.size(F.array_intersect(F.slice(words, start + 1, size), notice["words"]))
+                runs = F.transform(F.sequence(first, place), lambda start: common(start, run))
+                return F.when(common(first, place - first + run) >= notice["needed"], F.array_max(runs)).otherwise(0)
 
-            runs = F.transform(F.sequence(first, place), lambda start: common(start, run))
-            return F.when(common(first, place - first + run) >= notice["needed"], F.array_max(runs)).otherwise(0)
+            return _let(F.slice(notice["words"], rank, F.size(notice["words"])), most)
 
         def matches(place: Column) -> Column:
-            near = F.filter(known, lambda x: F.array_contains(x["rare"], F.get(words, place)))
+            near = F.filter(known, lambda x: (F.size(words) >= x["needed"]) & F.array_contains(x["rare"], F.get(words, place)))
             return F.transform(near, lambda x: _match(x, best(x, place)))
 
         places = F.filter(F.transform(words, lambda w, k: F.when(w.isin(rare), k)), lambda k: k.isNotNull())
@@ -145,12 +133,11 @@ def scan_licenses(
         marked = F.lit(False)
         for phrase in phrases.values():
             marked = marked | F.col("text").contains(max(phrase.split(), key=len))
-        wrapped = F.when(F.col("text").contains("\n"), in_runs(words)).otherwise(F.array())
         return F.struct(
             F.greatest(F.size(words) - leading - trailing, F.lit(0)).cast("bigint").alias("n_words"),
             leading.alias("leading"),
             F.when(marked, _phrase_places(words, phrases)).alias("phrases"),
-            F.when(F.arrays_overlap(words, _literal(sorted(rare))), F.concat(in_lines(F.col("text")), wrapped)).alias("matches"),
+            F.when(F.arrays_overlap(words, _literal(sorted(rare))), in_runs(words)).alias("matches"),
         )
 
     # A generator computes the summary once, however many columns are taken from it.

@@ -1,10 +1,11 @@
-"""License phrases and notices against a word-by-word comparison of all lines, runs and templates."""
+"""License phrases and notices against a word-by-word comparison of all runs and templates."""
 
 import random
 import re
 from math import ceil
 
-from shelfwise.llm.license_scan import PHRASES, SEPARATOR, TEMPLATES, scan_licenses
+from shelfwise.llm.license_scan import PHRASES, SEPARATOR, scan_licenses
+from shelfwise.llm.license_texts import MIT, TEMPLATES
 
 SCHEMA = "doc_id long, text string, labels string"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -23,11 +24,12 @@ def _expected(text, containment):
         places += here
         base |= {label} if here else set()
     labels = set(base)
-    lines = [_words(line) for line in text.split("\n")]
     for label, notice in TEMPLATES:
         notice = _words(notice.translate(LOWER))
         run, notice = ceil(len(notice) / containment), set(notice)
-        for block in lines + [words[k : k + run] for k in range(len(words))]:
+        if len(notice & set(words)) < ceil(containment * len(notice)):
+            continue
+        for block in (words[k : k + run] for k in range(len(words))):
             common = len(notice & set(block))
             if common >= ceil(containment * len(notice)):
                 labels.add(label)
@@ -68,6 +70,19 @@ def test_wrapped_notices(spark):
     assert all(label in got[k][0] and got[k][1] == 1 for k, _, label in rows)
 
 
+def test_words_scattered_over_a_sentence(spark):
+    """A template's words far apart are no notice; a whole license with some changed words is one."""
+    scattered = (
+        "The film was released in spring under a new title, and the reviewers from mit who had seen it before the others "
+        "wrote that nobody needs a driving license to enjoy the long chase through the hills"
+    )
+    changed = MIT.replace("THE AUTHORS", "ACME CORP").replace("Software", "Program")
+    filler = " ".join(f"word{k}" for k in range(300_000))
+    rows = [(1, scattered, ""), (2, changed, ""), (3, f"{filler} {MIT} {filler}", "")]
+    got = {r.id: r.labels for r in scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: "", 2: "mit", 3: "mit"}
+
+
 def test_repeated_rows_and_missing_ids(spark):
     mit = "released under the mit license"
     rows = [(1, "cc by"), (1, "cc by"), (None, "x"), (None, "one two three four five"), (None, mit)]

@@ -7,13 +7,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
+from shelfwise.operators.joins import salted_join
 from shelfwise.session import shared_root
 
-ROW = "id bigint, label string, vec array<float>, list int, probes array<int>, codes binary, slack float"
+ROW = "id bigint, label string, vec array<float>, copies bigint, list int, probes array<int>, codes binary, slack float"
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,7 @@ class Quantizer:
 
     def encode(self, unit: np.ndarray, probes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Nearest lists (own list first), codes, and the distance between each vector and its code."""
-        near = _distances(unit, self.centres)
-        probed = np.argsort(near, axis=1, kind="stable")[:, :probes].astype(np.int32)
+        probed = np.concatenate([_nearest(x, self.centres, probes) for x in _slices(unit, self.centres)])
         rest = self.split(unit - self.centres[probed[:, 0]])
         codes = np.stack([_distances(r, w).argmin(axis=1) for r, w in zip(rest, self.codewords)], axis=1)
         coded = np.stack([w[c] for w, c in zip(self.codewords, codes.T)])
@@ -52,11 +53,31 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T, 0)
 
 
+def _slices(points: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
+    """The points in slices whose distances to all centres fit into some 32 MB."""
+    step = max(1, (1 << 22) // len(centres))
+    return [points[at : at + step] for at in range(0, len(points), step)]
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of the ``count`` nearest centres of each point, the nearest first."""
+    distances = _distances(points, centres)
+    if count == 1:
+        return distances.argmin(axis=1)[:, None].astype(np.int32)
+    near = np.argpartition(distances, count - 1, axis=1)[:, :count]
+    order = np.argsort(np.take_along_axis(distances, near, axis=1), axis=1, kind="stable")
+    return np.take_along_axis(near, order, axis=1).astype(np.int32)
+
+
+def _own(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([_nearest(x, centres, 1)[:, 0] for x in _slices(points, centres)])
+
+
 def _kmeans(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     """``k`` centres of the points; where there are fewer points, some of the centres coincide."""
     centres = points[np.random.default_rng(5).permutation(max(k, len(points)))[:k] % len(points)].copy()
     for _ in range(rounds):
-        nearest = _distances(points, centres).argmin(axis=1)
+        nearest = _own(points, centres)
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, points)
         counts = np.bincount(nearest, minlength=k)
@@ -65,16 +86,16 @@ def _kmeans(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
 
 
 def fit_quantizer(vectors: DataFrame, lists: int, subspaces: int = 8, sample_rows: int = 20_000) -> Quantizer | None:
-    """Fit on at most ``sample_rows`` vectors, picked by their ids' hashes; None without any vector."""
-    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vec").collect()
-    if not rows:
+    """Fit on at most ``sample_rows`` vectors, or ten for each list, picked by their ids' hashes; None without any vector."""
+    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(max(sample_rows, 10 * lists)).select("vec").toArrow().column("vec")
+    if not len(rows):
         return None
-    lengths = np.bincount([len(r[0]) for r in rows])
-    unit = _unit(np.array([r[0] for r in rows if len(r[0]) == lengths.argmax()], dtype=float))
+    sizes = pc.list_value_length(rows).to_numpy()
+    width = np.bincount(sizes).argmax()
+    unit = _unit(_matrix(rows.filter(pa.array(sizes == width)), width).astype(float))
     centres = _kmeans(unit, lists)
-    width = -(-unit.shape[1] // subspaces)
-    shape = Quantizer(centres, np.zeros((subspaces, 1, width)))
-    rest = shape.split(unit - centres[_distances(unit, centres).argmin(axis=1)])
+    shape = Quantizer(centres, np.zeros((subspaces, 1, -(-width // subspaces))))
+    rest = shape.split(unit - centres[_own(unit, centres)])
     return Quantizer(centres, np.stack([_kmeans(x, 256) for x in rest]))
 
 
@@ -90,15 +111,16 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
 def _links_in_block(table: pa.Table, quantizer: Quantizer, cosine: float) -> pa.Table:
     """Compare the visitors of a block of a list with its members.
 
-    Gives each vector its number of links and the smallest id it is connected with here. A visitor counts
-    all its links. A member counts a visitor only if it won't itself visit that vector's list.
+    Gives each vector its number of links, copies of the other vector included, and the smallest id it is
+    connected with here. A visitor counts all its links. A member counts a visitor only if it won't itself
+    visit that vector's list.
     """
     visiting = table.column("visiting").to_numpy(zero_copy_only=False)
     queries, members = table.filter(pa.array(visiting)), table.filter(pa.array(~visiting))
     if not (queries.num_rows and members.num_rows):
         return pa.table({"id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "least": pa.array([], pa.int64())})
     q, m = (_unit(_matrix(t.column("vec"), quantizer.dimensions).astype(float)) for t in (queries, members))
-    q_ids, m_ids = (t.column("id").to_numpy() for t in (queries, members))
+    (q_ids, q_copies), (m_ids, m_copies) = ((t.column("id").to_numpy(), t.column("copies").to_numpy()) for t in (queries, members))
     codes = np.frombuffer(b"".join(members.column("codes").to_pylist()), dtype=np.uint8).reshape(len(m), -1)
     # A vector within reach is at most its coding error farther away by its code: no link is lost here.
     reach = (np.sqrt(2 - 2 * cosine) + members.column("slack").to_numpy() + 1e-4) ** 2
@@ -112,7 +134,7 @@ def _links_in_block(table: pa.Table, quantizer: Quantizer, cosine: float) -> pa.
     once = np.zeros_like(linked)
     for number in np.unique(own):
         once[own == number] = ~(probes == number).any(axis=1)
-    q_links, m_links = linked.sum(axis=1), (linked & once).sum(axis=0)
+    q_links, m_links = linked @ m_copies, q_copies @ (linked & once)
     top = np.iinfo(np.int64).max
     q_least, m_least, before = q_ids.copy(), m_ids.copy(), None
     while before is None or (q_least != before).any():
@@ -133,19 +155,29 @@ def lists_to_visit(probes: int, lists: int) -> int:
     return min(lists, int(np.ceil(probes * max(1, lists / 16) ** 0.25)))
 
 
+def lists_for(rows: int) -> int:
+    """The number of inverted lists: one for every 1000 vectors, from four million on twice the square root.
+
+    Finding a vector's lists then costs about as much as searching them, so the work grows with the rows to the
+    power of 1.5 and not with their square. Small tables have 16 lists, but at least 100 vectors for each.
+    """
+    return max(1, min(16, rows // 100), min(rows // 1000, int(2 * rows**0.5)))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", cosine: float = 0.93,
-    probes: int = 4, list_size: int = 1000, max_lists: int = 4096, block_size: int = 1500,
+    probes: int = 4, lists: int | None = None, block_size: int = 1500,
 ) -> DataFrame:
     """``id, n_links, component`` of every vector.
 
     Vectors of equal label are linked if their cosine, in double precision, is at least ``cosine``;
-    ``component`` is the smallest id reachable by links. Every vector is filed in the inverted list of its
+    ``component`` is the smallest id reachable by links. Equal vectors of a label are searched once, by their
+    smallest id, and count as often as they occur. Every vector is filed in the inverted list of its
     nearest centre and visits the nearest lists, ``probes`` of them if there are 16 and more if there are
-    more (see :func:`lists_to_visit`). There, distances to the members' codes, taken
-    from lookup tables, rule most members out, and the rest are compared exactly. A pair is found if either
-    of its vectors visits the other's list, and is then counted for both. No link below ``cosine`` is
-    reported; the tests hold the share of links found against a full comparison.
+    more (see :func:`lists_to_visit`); ``lists`` grows with the table unless given (see :func:`lists_for`).
+    There, distances to the members' codes, taken from lookup tables, rule most members out, and the rest are
+    compared exactly. A pair is found if either of its vectors visits the other's list, and is then counted for
+    both. No link below ``cosine`` is reported; the tests hold the share of links found against a full comparison.
 
     A list of one label with more than ``block_size`` members or visitors is cut into blocks, and each pair
     of blocks is a task's work. Links are counted there and never written out as pairs.
@@ -158,8 +190,9 @@ def near_duplicate_vectors(
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), given.alias("v")).groupBy("id").agg(F.max("v").alias("v")).select("id", "v.*")
     finite = F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where("id is not null and label is not null").where(finite & F.exists("vec", lambda x: x != 0))
-    lists = int(min(max_lists, max(16, usable.count() // list_size)))
-    quantizer, visited = fit_quantizer(usable, lists), lists_to_visit(probes, lists)
+    different = usable.groupBy("label", "vec").agg(F.min("id").alias("id"), F.count("*").alias("copies")).select("id", "label", "vec", "copies").checkpoint()
+    lists = lists or lists_for(different.count())
+    quantizer, visited = fit_quantizer(different, lists), lists_to_visit(probes, lists)
     ids = rows.select("id")
     if quantizer is None:
         return ids.select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component"))
@@ -175,7 +208,7 @@ def near_duplicate_vectors(
                 arrays = [pa.array(x, t) for x, t in zip(new, types)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *arrays], [*batch.schema.names, "list", "probes", "codes", "slack"])
 
-    filed = usable.where(F.size("vec") == quantizer.dimensions).mapInArrow(file, ROW).checkpoint()
+    filed = different.where(F.size("vec") == quantizer.dimensions).mapInArrow(file, ROW).checkpoint()
     visits = filed.withColumn("at", F.explode("probes"))
     sizes = visits.groupBy("label", "at").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -186,7 +219,13 @@ def near_duplicate_vectors(
     blocks = queries.unionByName(members).groupBy("label", "at", "query_block", "member_block")
     found = blocks.applyInArrow(lambda t: _links_in_block(t, shared.value, cosine), "id bigint, links bigint, least bigint").checkpoint()
 
-    counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
+    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     joined = connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
-    result = ids.join(counts, "id", "left").join(joined, "id", "left")
+    answers = filed.select("id", "label", "vec", "copies").join(counts, "id", "left").join(joined, "id", "left").select(
+        "id", "label", "vec", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")
+    )
+    repeated = answers.where("copies > 1").select(F.struct("label", "vec").alias("value"), "n_links", "component")
+    copies = salted_join(usable.select("id", F.struct("label", "vec").alias("own")), repeated, "own", "value")
+    linked = answers.where("copies = 1").unionByName(copies, allowMissingColumns=True).select("id", "n_links", "component")
+    result = ids.join(linked, "id", "left")
     return result.select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component"))

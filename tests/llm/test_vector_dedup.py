@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm.vector_dedup import near_duplicate_vectors
 
@@ -41,7 +42,8 @@ def test_links_found_and_none_invented(spark, block_size):
     assert sum(got[k][1] == want[k][1] for k in want) >= 0.95 * len(want)
 
 
-def test_links_found_with_hundreds_of_lists(spark):
+@pytest.mark.parametrize("lists", [500, 2500])
+def test_links_found_with_many_lists(spark, lists):
     """Evenly spread pairs, those close to the threshold apart from the nearer ones."""
     random, count, dims = np.random.default_rng(8), 20_000, 64
     first, other = random.normal(size=(2, count, dims))
@@ -51,12 +53,22 @@ def test_links_found_with_hundreds_of_lists(spark):
     cosine = np.where(np.arange(count) % 2, 0.932, 0.97)[:, None]
     second = cosine * first + np.sqrt(1 - cosine**2) * other
     rows = [(2 * k + j, v[k].tolist(), 1, "") for k in range(count) for j, v in enumerate((first, second))]
-    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), list_size=80).where("n_links > 0 and id % 2 = 0")
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), lists=lists).where("n_links > 0 and id % 2 = 0")
     linked = np.array([r.id // 2 for r in found.collect()])
     near, close = (linked % 2 == 0).sum() / (count / 2), (linked % 2 == 1).sum() / (count / 2)
     assert near >= 0.99 and close >= 0.98, f"found {near:.4f} at cosine 0.97 and {close:.4f} at 0.932"
 
 
+def test_equal_vectors_are_searched_once(spark):
+    """A hundred thousand copies of one vector, one of them under another label, and three near it."""
+    count, base = 100_000, [1.0] * 16
+    rows = spark.range(count).select(F.col("id").alias("vec_id"), F.lit(base).cast("array<float>").alias("embedding"), F.lit(1).alias("label"))
+    others = [(count, base, 2), (count + 1, [1.1] + base[1:], 1), (count + 2, [1.1] + base[1:], 1), (count + 3, [-1.0] + base[1:], 1)]
+    rows = rows.unionByName(spark.createDataFrame(others, "vec_id long, embedding array<float>, label int"))
+    got = near_duplicate_vectors(rows).groupBy("n_links", "component").agg(F.count("*").alias("n"), F.max("id").alias("last")).collect()
+    assert sorted(map(tuple, got)) == [(0, count, 1, count), (0, count + 3, 1, count + 3), (count + 1, 0, count + 2, count + 2)]
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [

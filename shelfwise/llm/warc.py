@@ -13,10 +13,16 @@ import re
 import struct
 from collections.abc import Collection, Iterator
 from datetime import UTC, datetime
+from io import SEEK_END as SEEK_FROM_END
+from io import BytesIO
+from itertools import accumulate
+from typing import BinaryIO
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,20 +117,27 @@ class Bundle:
         return b"".join([*self.frames, head, table, footer])
 
 
-def read_bundle(content: bytes, wanted: Collection[int] | None = None) -> Iterator[bytes]:
-    """The records of a bundle, or of the wanted pages, decompressing only the frames that hold them."""
-    if content[-4:] != SEEK_END:
+def read_bundle(file: BinaryIO, wanted: Collection[int] | None = None) -> Iterator[bytes]:
+    """The records of a bundle, or of the wanted pages. Only the end of the file and the frames that hold them are read."""
+
+    def piece(start: int, size: int) -> bytes:
+        file.seek(start)
+        return file.read(size)
+
+    end = file.seek(0, SEEK_FROM_END)
+    tail = piece(max(end - 9, 0), 9)
+    if tail[-4:] != SEEK_END:
         raise ValueError("no seek table at the end of the bundle")
-    count = struct.unpack("<I", content[-9:-5])[0]
-    sizes = np.frombuffer(content[-9 - 8 * count : -9], dtype="<u4").reshape(count, 2).astype(np.int64)
-    ends = np.cumsum(sizes[:, 0])
-    index = np.frombuffer(content[ends[-1] - sizes[-1, 0] + 8 : ends[-1]], dtype=INDEX)
+    count = struct.unpack("<I", tail[:4])[0]
+    sizes = np.frombuffer(piece(end - 9 - 8 * count, 8 * count), dtype="<u4").reshape(count, 2)[:, 0].tolist()
+    starts = [0, *accumulate(sizes)]
+    index = np.frombuffer(piece(starts[-2] + 8, sizes[-1] - 8), dtype=INDEX)
     if wanted is not None:
         index = index[np.isin(index["id"], list(wanted))]
     decompressor, frame, data = zstandard.ZstdDecompressor(), -1, b""
     for _, number, offset, length in index.tolist():
         if number != frame:
-            frame, data = number, decompressor.decompress(content[ends[number] - sizes[number, 0] : ends[number]])
+            frame, data = number, decompressor.decompress(piece(starts[number], sizes[number]))
         yield data[offset : offset + length]
 
 
@@ -139,7 +152,9 @@ def write_archives(
     A payload is text in UTF-8; null counts as empty. Repeated rows are written each, as responses if
     theirs is the largest id. A page without an id can only be a revisit or stand for itself.
 
-    Only digests and ids are shuffled to find equal payloads. Spark's own writer stores the files, so the
+    Equal payloads are found by their digests and ids alone. To learn whether they are revisits, the pages are then
+    joined with the revisits; unless those are few enough to be broadcast, the payloads are shuffled once for that.
+    Spark's own writer stores the files, so the
     folder may be in any file system it knows, and a lost task leaves nothing behind.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
@@ -174,20 +189,34 @@ def write_archives(
 def read_archives(spark: SparkSession, folder: str, wanted: Collection[int] | None = None) -> DataFrame:
     """The records in a folder of bundles: ``id, url, record_type, payload, payload_bytes, payload_digest, refers_to``.
 
-    With ``wanted``, only those pages' records are decompressed. A revisit has no payload of its own; its
-    size and SHA-1 are those of the page it refers to. A payload that does not match its digest is an error.
+    With ``wanted``, each task opens its bundles where they are and reads their footers and the frames with
+    those pages, nothing else; the folder must then be in a file system that pyarrow can open. A revisit has no
+    payload of its own; its size and SHA-1 are those of the page it refers to. A payload that does not match its
+    digest is an error.
     """
     schema = pa.schema([
         ("id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload", pa.binary()),
         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64()),
     ])
 
-    def records(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parsed(file: BinaryIO) -> Iterator[pa.RecordBatch]:
+        rows = [parse_record(x) for x in read_bundle(file, wanted)]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), schema.types)], schema.names)
+
+    def read_whole(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             for content in batch.column(0):
-                rows = [parse_record(x) for x in read_bundle(content.as_py(), wanted)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), schema.types)], schema.names)
+                yield from parsed(BytesIO(content.as_py()))
+
+    def seek(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            for path in batch.column(0).to_pylist():
+                system, place = FileSystem.from_uri(quote(path, safe=":/@"))
+                with system.open_input_file(place) as file:
+                    yield from parsed(file)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
-    return files.select("content").mapInArrow(records, SCHEMA)
+    if wanted is None:
+        return files.select("content").mapInArrow(read_whole, SCHEMA)
+    return files.select("path").mapInArrow(seek, SCHEMA)

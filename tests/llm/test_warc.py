@@ -2,11 +2,13 @@
 
 import hashlib
 from glob import glob
+from io import BytesIO
+from random import Random
 
 import pytest
 import zstandard
 
-from shelfwise.llm.warc import Bundle, build_record, parse_record, read_archives, read_bundle, write_archives
+from shelfwise.llm.warc import SEEK_END, Bundle, build_record, parse_record, read_archives, read_bundle, write_archives
 
 SCHEMA = "page_id long, url string, html string, payload string"
 
@@ -15,7 +17,7 @@ def test_round_trip(spark, tmp_path):
     long = "é" * 600
     rows = [(k, f"http://a/{k}", "x" * (k % 7) * 300) for k in range(200)]
     rows += [(300, None, None), (301, "http://a/\r\nb", ""), (302, "", long), (303, "u", long), (303, "u", long), (None, "n", long), (None, None, "\r\n\r\n")]
-    folder = str(tmp_path / "archives")
+    folder = str(tmp_path / "archives, 100% new")
     pages = spark.createDataFrame([(*r, "clash") for r in rows], SCHEMA)
     write_archives(pages, folder, frame_bytes=5000, bundle_bytes=500)
     assert len(glob(f"{folder}/part-*")) > 8
@@ -52,6 +54,27 @@ def test_empty_table(spark, tmp_path):
     assert read_archives(spark, str(tmp_path / "a")).collect() == []
 
 
+def test_one_page_takes_the_footer_and_one_frame():
+    class Counted(BytesIO):
+        taken = 0
+
+        def read(self, size=-1):
+            data = super().read(size)
+            self.taken += len(data)
+            return data
+
+    bundle, random = Bundle(10_000), Random(4)
+    payloads = [random.randbytes(1000 if k else 3_000_000) for k in range(1000)]
+    for k, payload in enumerate(payloads):
+        bundle.add(k, build_record(k, "u", payload, None, "2025-01-01T00:00:00Z"))
+    content = bundle.finish() + SEEK_END
+    file = Counted(content)
+    (record,) = read_bundle(file, [777])
+    assert parse_record(record)[3] == payloads[777]
+    assert file.taken < 40_000 < len(content) / 100
+    assert [parse_record(x)[3] for x in read_bundle(BytesIO(content))] == payloads
+
+
 def test_damage_is_noticed():
     record = build_record(1, "u", b"payload", None, "2025-01-01T00:00:00Z")
     assert parse_record(record)[3] == b"payload"
@@ -60,4 +83,4 @@ def test_damage_is_noticed():
     bundle = Bundle(100)
     bundle.add(1, record)
     with pytest.raises(ValueError):
-        list(read_bundle(bundle.finish()))  # without its last bytes
+        list(read_bundle(BytesIO(bundle.finish())))  # without its last bytes

@@ -7,9 +7,10 @@ below reports such keys instead of hiding them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.schema import DIM_DATE_COLUMNS, DIM_PRODUCT_COLUMNS, FACT_COLUMNS
@@ -68,51 +69,27 @@ def newest_loaded(loads: DataFrame, cleaned: DataFrame, raw: DataFrame) -> DataF
     )
 
 
-def audit_star_keys(star: Mapping[str, DataFrame]) -> DataFrame:
+def audit_star_keys(star: Mapping[str, DataFrame], fact_rows: Column | None = None) -> DataFrame:
     """Six key checks on a star: duplicated and NULL keys per dimension, orphan fact rows per key.
 
-    Orphan checks exempt NULL keys. The anti-joins run on distinct fact keys, so a hot
-    product does not land in one task.
+    Orphan checks exempt NULL keys. Rows of both tables are counted per key and compared without a join, so a
+    hot product does not land in one task. If the fact table comes summed up by its keys, ``fact_rows`` says
+    how many fact rows each of its rows stands for.
     """
-    dp, dd, fact = star["dim_product"], star["dim_date"], star["fact_sales"]
-
-    def one(name: str, df: DataFrame) -> DataFrame:
-        return df.select(F.lit(name).alias("check_name"), F.col("violations").cast("bigint"))
-
-    dup_products = (
-        dp.where(F.col("product_name").isNotNull())
-        .groupBy("product_name")
-        .count()
-        .agg(F.count(F.when(F.col("count") > 1, 1)).alias("violations"))
-    )
-    null_products = dp.agg(F.count(F.when(F.col("product_name").isNull(), 1)).alias("violations"))
-    dated = F.col("crawl_year").isNotNull() & F.col("crawl_month").isNotNull()
-    dup_dates = (
-        dd.where(dated)
-        .groupBy("crawl_year", "crawl_month")
-        .count()
-        .agg(F.count(F.when(F.col("count") > 1, 1)).alias("violations"))
-    )
-    null_dates = dd.agg(F.count(F.when(~dated, 1)).alias("violations"))
-    fact_names = fact.where(F.col("product_name").isNotNull()).groupBy("product_name").agg(F.count(F.lit(1)).alias("n"))
-    orphan_products = (
-        fact_names.join(dp.select("product_name").distinct(), "product_name", "left_anti")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
-    )
-    fact_dates = fact.where(dated).groupBy("crawl_year", "crawl_month").agg(F.count(F.lit(1)).alias("n"))
-    orphan_dates = (
-        fact_dates.join(dd, ["crawl_year", "crawl_month"], "left_anti")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
-    )
-    checks = [
-        ("dim_product_duplicate_keys", dup_products),
-        ("dim_product_null_keys", null_products),
-        ("dim_date_duplicate_keys", dup_dates),
-        ("dim_date_null_keys", null_dates),
-        ("fact_orphan_products", orphan_products),
-        ("fact_orphan_dates", orphan_dates),
-    ]
-    out = one(*checks[0])
-    for name, df in checks[1:]:
-        out = out.unionByName(one(name, df))
-    return out
+    sold = F.lit(1) if fact_rows is None else fact_rows
+
+    def checks(dimension: str, key: Sequence[str], orphans: str) -> DataFrame:
+        listed = star[dimension].select(*key, F.lit(1).alias("listed"), F.lit(0).cast("bigint").alias("sold"))
+        facts = star["fact_sales"].select(*key, F.lit(0).alias("listed"), sold.cast("bigint").alias("sold"))
+        keys = listed.unionByName(facts).groupBy(*key).agg(F.sum("listed").alias("listed"), F.sum("sold").alias("sold"))
+        complete = reduce(Column.__and__, (F.col(c).isNotNull() for c in key))
+        found = {
+            f"{dimension}_duplicate_keys": F.count_if(complete & (F.col("listed") > 1)),
+            f"{dimension}_null_keys": F.sum(F.when(~complete, F.col("listed"))),
+            orphans: F.sum(F.when(complete & (F.col("listed") == 0), F.col("sold"))),
+        }
+        rows = [F.struct(F.lit(name).alias("check_name"), F.coalesce(n, F.lit(0)).cast("bigint").alias("violations")) for name, n in found.items()]
+        return keys.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+    products = checks("dim_product", ["product_name"], "fact_orphan_products")
+    return products.unionByName(checks("dim_date", DIM_DATE_COLUMNS, "fact_orphan_dates"))

@@ -19,8 +19,8 @@ from shelfwise.operators.star import audit_star_keys as audit_keys
 from shelfwise.operators.star import dim_date, dim_product, fact_sales, newest_loaded, row_counts, split_star
 from shelfwise.plans.duck_sql import cleaned_sql, timestamp_sql
 from shelfwise.plans.reports import standing_answers
-from shelfwise.schema import CLEANED_COLUMNS, FACT_COLUMNS
-from shelfwise.session import work_dir
+from shelfwise.schema import CLEANED_COLUMNS, DIM_DATE_COLUMNS, DIM_PRODUCT_COLUMNS, FACT_COLUMNS
+from shelfwise.session import shared_root, work_dir
 from shelfwise.sources.files import read_cleaned, read_star, write_partitioned, write_star, write_unpartitioned
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.warehouse import (
@@ -240,8 +240,10 @@ BUILD_DIM_DATE_SQL = "SELECT DISTINCT crawl_year, crawl_month FROM transformed_l
 
 
 def audit_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key violations of the star built from the cleaned layer."""
-    return audit_keys(split_star(_stored(spark, data_dir)))
+    """Key violations of the star built from the cleaned layer, which is read once and summed up by its keys."""
+    shared_root(spark)
+    keys = _stored(spark, data_dir).groupBy(*DIM_PRODUCT_COLUMNS, *DIM_DATE_COLUMNS).agg(F.count("*").alias("fact_rows")).checkpoint()
+    return audit_keys({"dim_product": dim_product(keys), "dim_date": dim_date(keys), "fact_sales": keys}, F.col("fact_rows"))
 
 
 AUDIT_STAR_KEYS_SQL = """

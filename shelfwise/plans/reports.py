@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import reports as ops
@@ -39,6 +39,38 @@ ANSWER_COLUMNS = {
 }
 
 
+#: The standing questions about groups of rows: what they group by, and which figures they give.
+GROUP_QUESTIONS = {
+    "rating_distribution": (["rating_bucket"], ["product_count", "pct_share"]),
+    "price_by_rating": (["rating_bucket"], ["avg_discounted_price", "avg_listed_price"]),
+    "discount_effectiveness": (["discount_flag"], ["avg_discounted_price", "avg_listed_price", "product_count"]),
+    "monthly_snapshot": (["crawl_year", "crawl_month"], ["total_products", "avg_rating", "avg_price"]),
+}
+
+
+def _group_answers(fact: DataFrame) -> DataFrame:
+    """The answers to all of ``GROUP_QUESTIONS`` from one pass over the fact rows."""
+    sets = [list(x) for x in dict.fromkeys(tuple(keys) for keys, _ in GROUP_QUESTIONS.values())]
+    keys = list(dict.fromkeys(c for x in sets for c in x))
+    total, price = F.count(F.lit(1)), F.avg("current_discounted_price")
+    groups = fact.groupingSets(sets, *keys).agg(
+        F.grouping_id().alias("grouping"), total.alias("product_count"), total.alias("total_products"),
+        price.alias("avg_discounted_price"), price.alias("avg_price"), F.avg("listed_price").alias("avg_listed_price"),
+        F.avg("rating").alias("avg_rating"),
+    )
+    of_all = F.sum("product_count").over(Window.partitionBy("grouping"))
+    groups = groups.withColumn("pct_share", F.round(F.lit(100.0) * F.col("product_count") / of_all, 2))
+
+    def answer(name: str, by: list[str], figures: list[str]) -> Column:
+        # A key's bit in the grouping number is set where the key is not grouped by.
+        number = int("".join("0" if c in by else "1" for c in keys), 2)
+        columns = [(F.col(c) if c in by or c in figures else F.lit(None)).cast(ANSWER_COLUMNS[c]).alias(c) for c in groups.columns if c != "grouping"]
+        return F.when(F.col("grouping") == number, F.struct(F.lit(name).alias("question"), *columns))
+
+    answers = F.array(*(answer(name, by, figures) for name, (by, figures) in GROUP_QUESTIONS.items()))
+    return groups.select(F.inline(F.array_compact(answers)))
+
+
 def standing_answers(cleaned: DataFrame) -> DataFrame:
     """The answers to all ten questions over one cleaned layer, each row marked with its question.
 
@@ -48,21 +80,16 @@ def standing_answers(cleaned: DataFrame) -> DataFrame:
     answers = {
         "product_popularity": ops.product_popularity(fact),
         "best_seller_trends": ops.best_seller_trends(fact, products),
-        "rating_distribution": ops.rating_distribution(fact),
-        "price_by_rating": ops.price_by_rating(fact),
-        "discount_effectiveness": ops.discount_effectiveness(fact),
         "sponsored_vs_organic": ops.sponsored_vs_organic(fact, products),
         "price_extremes": ops.price_extremes(fact),
         "duplicate_listings": ops.duplicate_listings(fact),
         "average_discount_pct": ops.average_discount_pct(fact),
-        "monthly_snapshot": ops.monthly_snapshot(fact),
     }
-    marked = [df.withColumn("question", F.lit(name)) for name, df in answers.items()]
+    marked = [_group_answers(fact), *(df.withColumn("question", F.lit(name)) for name, df in answers.items())]
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marked)
     return together.select(*(F.col(c).cast(kind).alias(c) for c, kind in ANSWER_COLUMNS.items()))
 
 
-
 def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most reviewed fact rows."""
     return ops.product_popularity(_fact(spark, data_dir))

@@ -9,6 +9,7 @@ from shelfwise.operators import reports as R
 from shelfwise.operators.cleaning import clean_listings
 from shelfwise.operators.layers import replace_months
 from shelfwise.operators.star import audit_star_keys, split_star
+from shelfwise.plans.reports import standing_answers
 from shelfwise.sources.files import read_cleaned, read_raw_csv, write_partitioned
 
 # Made-up listings for the test; the second copy differs only by padding, the third only by URL.
@@ -66,6 +67,44 @@ def test_dimensions_and_audit(cleaned):
     }
 
 
+def test_audit_of_a_star_with_gaps(spark):
+    star = {
+        "dim_product": spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x"), (None, "x"), (None, None)], "product_name string, category string"),
+        "dim_date": spark.createDataFrame([(2025, 1), (2025, None), (None, None)], "crawl_year int, crawl_month int"),
+    }
+    sold = [("a", 2025, 1, 2), ("c", 2025, 1, 3), ("c", 2025, 2, 1), (None, None, 1, 5), ("b", 2024, 1, 4)]
+    fact = spark.createDataFrame(sold, "product_name string, crawl_year int, crawl_month int, n long")
+    want = {
+        "dim_product_duplicate_keys": 1, "dim_product_null_keys": 2, "dim_date_duplicate_keys": 0,
+        "dim_date_null_keys": 2, "fact_orphan_products": 4, "fact_orphan_dates": 5,
+    }
+    assert dict(audit_star_keys(star | {"fact_sales": fact}, F.col("n")).collect()) == want
+    rows = fact.select("*", F.explode(F.sequence(F.lit(1), "n")))
+    assert dict(audit_star_keys(star | {"fact_sales": rows}).collect()) == want
+
+
+def test_standing_answers_equal_the_single_reports(cleaned):
+    star = split_star(cleaned)
+    fact, dim = star["fact_sales"], star["dim_product"]
+    joined = {"best_seller_trends", "sponsored_vs_organic"}
+    names = [
+        "product_popularity", "rating_distribution", "price_by_rating", "discount_effectiveness", "price_extremes",
+        "duplicate_listings", "average_discount_pct", "monthly_snapshot", *joined,
+    ]
+    answers = standing_answers(cleaned).collect()
+    assert {r.question for r in answers} == set(names)
+
+    def rounded(row):
+        return repr([round(x, 6) if isinstance(x, float) else x for x in row])
+
+    for name in names:
+        report = getattr(R, name)(fact, dim) if name in joined else getattr(R, name)(fact)
+        own = [r for r in answers if r.question == name]
+        assert sorted(rounded(r[c] for c in report.columns) for r in own) == sorted(map(rounded, report.collect())), name
+        others = set(answers[0].asDict()) - {"question", *report.columns}
+        assert all(r[c] is None for r in own for c in others), name
+
+
 def test_reports(cleaned):
     star = split_star(cleaned)
     fact, dim = star["fact_sales"], star["dim_product"]

@@ -105,7 +105,8 @@ def document_term_matrix(docs: DataFrame, text_col: str = "text", keep: Sequence
     lists = StructType.fromDDL("starts array<int>, words array<int>, counts array<int>, vocabulary array<binary>, bounds array<int>")
     schema = StructType([*StructType().add("shard", "string").add("rows", ArrayType(texts.schema["row"].dataType)), *lists])
     folder = work_dir(docs.sparkSession, "term_matrix")
-    texts.mapInArrow(encode, schema).write.option("compression", "zstd").parquet(folder)
+    # A shard to a file: Spark decodes up to thousands of a file's rows at a time, and a shard is one very long row.
+    texts.mapInArrow(encode, schema).write.option("compression", "zstd").option("maxRecordsPerFile", 1).parquet(folder)
     shards = docs.sparkSession.read.schema(schema).parquet(folder)
 
     dealt = shards.select("shard", "vocabulary", "bounds").mapInArrow(_deal, "shard string, bucket int, words array<binary>")

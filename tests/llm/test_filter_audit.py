@@ -1,9 +1,11 @@
 """The audit against applying the filters in every order; the matrix against plain word counts."""
 
 import random
+import tempfile
 from collections import Counter, defaultdict
 from itertools import permutations
 
+from shelfwise.llm import filter_audit
 from shelfwise.llm.filter_audit import audit_filters, document_term_matrix, row_totals
 
 SCHEMA = "doc_id long, text string, source string, rows int, failed string"
@@ -106,3 +108,14 @@ def test_empty_tables(spark):
     assert audit_filters(docs, labels).collect() == []
     one = spark.createDataFrame([(1, "a", None, 1, "x")], SCHEMA)
     assert audit_filters(one, labels).count() == 600
+
+
+def test_each_stored_shard_has_its_own_file(spark, monkeypatch):
+    """So that a task decodes one shard at a time, however many its input fills."""
+    monkeypatch.setattr(filter_audit, "SHARD_BYTES", 100)
+    folder = tempfile.mkdtemp()
+    monkeypatch.setattr(filter_audit, "work_dir", lambda spark, name: f"{folder}/{name}")
+    docs = spark.createDataFrame([(k, "some words " * 10, "a", 0, "") for k in range(12)], SCHEMA).coalesce(1)
+    assert row_totals(document_term_matrix(docs)).count() == 12
+    files = spark.read.parquet(f"{folder}/term_matrix").groupBy("_metadata.file_path").count().collect()
+    assert [r["count"] for r in files] == [1] * 12

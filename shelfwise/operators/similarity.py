@@ -1,19 +1,23 @@
 """Near-duplicate product titles by word-set Jaccard similarity, found exactly.
 
-Titles become sets of lower-cased words. Candidate pairs come from prefix filtering: with words
-ordered rare-first (by document frequency, then text), two sets with Jaccard >= t must share a
-word among the first ``n - ceil(t * n) + 1`` words of each. Only those prefix words are joined,
-pairs are kept only if their sizes are within ratio t, and every candidate is verified with the
-exact similarity, so no qualifying pair is missed and none is returned wrongly.
+Titles become sets of lower-cased words, each ordered rare-first (by document frequency, then text). Candidates come
+from prefix filtering: two sets of Jaccard >= t share at least ``r = ceil(t * n)`` words, ``n`` being the larger size,
+so ``k <= r`` of them are among the first ``n - r + k`` words of each. Sets are joined on the first two words they share,
+which few sets have in common even if all words are frequent; very small and very long ones on the first word. Each
+pair meets once, under the first words it shares, and is compared there with the exact similarity: no candidates are
+written out, no qualifying pair is missed and none is returned wrongly.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Longer sets are joined on one word, as the pairs of words grow with the square of the length.
+LONG_SET = 64
+
 
 def word_sets(df: DataFrame, col: str = "product_name") -> DataFrame:
     """Distinct word sets: ``words`` (sorted, distinct), ``title`` (words joined by one space), ``n``."""
@@ -22,32 +26,40 @@ def word_sets(df: DataFrame, col: str = "product_name") -> DataFrame:
     return sets.select("words", F.array_join("words", " ").alias("title"), F.size("words").alias("n"))
 
 
+def _join_keys(t: Fraction) -> Column:
+    """What a set of ``n`` words in ``ordered`` is joined on: arrays of its first words, one or two in each."""
+    num, den = t.numerator, t.denominator
+    beyond = (F.col("n") - F.floor((F.col("n") * num + (den - 1)) / den)).cast("int")  # n - ceil(t * n), in integers
+    ones = F.transform(F.slice("ordered", 1, beyond + 1), lambda x: F.array(x))
+    first = F.slice("ordered", 1, beyond + 2)
+    twos = F.flatten(F.transform(first, lambda x, i: F.transform(F.slice(first, i + 2, F.size(first)), lambda y: F.array(x, y))))
+    # Sets that may resemble one that is joined on one word have both kinds of keys.
+    near_single = (F.col("n") * num * num <= den * den) | (F.col("n") * den > LONG_SET * num)
+    none = F.array().cast("array<array<string>>")
+    return F.concat(F.when(near_single, ones).otherwise(none), F.when(_single(t, "n"), none).otherwise(twos))
+
+
+def _single(t: Fraction, n: str) -> Column:
+    """Whether a set of this size is joined on one word: it need not share two, or is long."""
+    return (F.col(n) * t.numerator <= t.denominator) | (F.col(n) > LONG_SET)
+
+
 def near_duplicate_titles(df: DataFrame, threshold: float = 0.8, col: str = "product_name") -> DataFrame:
     """Pairs of distinct word sets with Jaccard similarity >= ``threshold``, each once with title_a < title_b."""
     t = Fraction(threshold).limit_denominator(1000)
     num, den = t.numerator, t.denominator
-    sets = word_sets(df, col)
-    freq = sets.select(F.explode("words").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("df"))
-    tokens = sets.select("title", "words", "n", F.explode("words").alias("w")).join(freq, "w")
-    # Prefix length n - ceil(t * n) + 1, in integers.
-    prefix_len = F.col("n") - F.floor((F.col("n") * num + (den - 1)) / den) + 1
-    ranked = tokens.groupBy("title", "words", "n").agg(F.sort_array(F.collect_list(F.struct("df", "w"))).alias("_ordered"))
-    prefixes = ranked.select(
-        "title", "words", "n", F.explode(F.slice("_ordered", 1, prefix_len.cast("int"))).alias("_t")
-    ).select("title", "words", "n", F.col("_t.w").alias("w"))
-    a = prefixes.select(*[F.col(c).alias(f"{c}_a") for c in ("title", "words", "n")], "w")
-    b = prefixes.select(*[F.col(c).alias(f"{c}_b") for c in ("title", "words", "n")], "w")
+    words = word_sets(df, col).select("title", "n", F.explode("words").alias("w"))
+    freq = words.groupBy("w").agg(F.count(F.lit(1)).alias("df"))
+    ranked = words.join(freq, "w").groupBy("title", "n").agg(F.sort_array(F.collect_list(F.struct("df", "w"))).alias("ranked"))
+    keyed = ranked.select("title", "n", F.col("ranked.w").alias("ordered")).select("*", F.explode(_join_keys(t)).alias("key"))
+    a, b = (keyed.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("title", "n", "ordered")]) for side in "ab")
     size_ok = (F.least("n_a", "n_b") * den) >= (F.greatest("n_a", "n_b") * num)
-    pairs = (
-        a.join(b, "w")
-        .where((F.col("title_a") < F.col("title_b")) & size_ok)
-        .select("title_a", "words_a", "n_a", "title_b", "words_b", "n_b")
-        .dropDuplicates(["title_a", "title_b"])
-    )
-    inter = F.size(F.array_intersect("words_a", "words_b"))
-    union = F.col("n_a") + F.col("n_b") - F.col("_i")
+    kind = F.size("key") == F.when(_single(t, "n_a") | _single(t, "n_b"), 1).otherwise(2)
+    shared = F.array_intersect("ordered_a", "ordered_b")
+    union = F.col("n_a") + F.col("n_b") - F.size(shared)
     return (
-        pairs.withColumn("_i", inter)
-        .where(F.col("_i") * den >= union * num)
-        .select("title_a", "title_b", (F.col("_i") / union).cast("double").alias("similarity"))
+        a.join(b, "key")
+        .where((F.col("title_a") < F.col("title_b")) & size_ok & kind)
+        .where((F.size(shared) * den >= union * num) & (F.slice(shared, 1, F.size("key")) == F.col("key")))
+        .select("title_a", "title_b", (F.size(shared) / union).cast("double").alias("similarity"))
     )

@@ -233,6 +233,22 @@ def test_near_duplicates_random_titles_match_brute_force(spark):
         assert got_t == set(brute_force_pairs(names, threshold))
 
 
+def test_near_duplicates_of_long_titles_match_brute_force(spark):
+    """Made-up word sets of 1 to 90 words, many of them near the length from which sets are joined on one word."""
+    names = [" ".join(f"w{k}" for k in range(first, first + n)) for n in (1, 2, 3, 5, 45, 52, 60, 64, 65, 70, 80, 90) for first in (0, 1, 4)]
+    df = spark.createDataFrame([(n,) for n in names], "product_name string")
+    for threshold in (0.4, 0.8):
+        got = [(r.title_a, r.title_b) for r in near_duplicate_titles(df, threshold).collect()]
+        assert len(got) == len(set(got)) and set(got) == set(brute_force_pairs(names, threshold))
+
+
+def test_near_duplicate_candidates_are_not_shuffled(spark):
+    """Candidate pairs grow with the square of a word's frequency, so none may be kept beyond the join."""
+    df = spark.createDataFrame([("red mug",), ("blue mug",)], "product_name string")
+    plan = near_duplicate_titles(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Aggregate" not in plan[: plan.index("Join")]
+
+
 def test_identity_resolution_random_chains_match_union_find(spark):
     # Made-up listing rows: codes linked through shared titles, including long chains and
     # titles that differ only in case and spacing.

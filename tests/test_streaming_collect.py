@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from shelfwise.schema import RAW_COLUMNS
 from shelfwise.streaming.absences import read_absences, stream_absences
 from shelfwise.streaming.collect import read_csv_rows, read_quarantine, stream_csv_rows, stream_quarantine
+from shelfwise.streaming.jobs import stream_distinct_lines
 from shelfwise.streaming.sessions import stream_sessions
+from shelfwise.streaming.sources import new_files, read_new_csv
 
 # Made-up values with everything that a CSV file has to protect.
 HARD = ['say "hi"', "a,b", "two\nlines", "cr\r\nlf", "\\", '\\"', 'end\\', "\ttab\t", "日本 😀", "  padded  ", "", "   ", '"', "'", "#x"]
@@ -42,6 +44,23 @@ def test_csv_values_arrive_unchanged_over_a_restart(spark, tmp_path):
     assert read_csv_rows(spark, args[1]).count() == len(want)
 
 
+def test_files_with_one_header_are_read_together(spark, tmp_path):
+    """Also files of odd names, and one whose header holds a line break."""
+    (tmp_path / "in").mkdir()
+    titles = [c.replace("_", " ").title() for c in RAW_COLUMNS]
+    names = ["a b.csv", "a+b.csv", "a%2Fb.csv", "é.csv", *(f"{k}.csv" for k in range(6))]
+    for k, name in enumerate(names):
+        _csv(tmp_path / "in" / name, titles if k % 2 else titles[::-1], [[name] * 10], 1_700_000_000)
+    (tmp_path / "in" / "two.csv").write_text(",".join(['"Extra\nfirst"', *titles]) + "\n" + ",".join("x" * 11) + "\n")
+    files = new_files(spark, str(tmp_path / "in"))
+    listed = spark.read.format("binaryFile").load(str(tmp_path / "in")).select("path", "modificationTime")
+    assert files.columns == listed.columns
+    rows = read_new_csv(listed)
+    got = {r.source_file: (r.product_name, r.image_url, r.file_modified_at) for r in rows.collect()}
+    assert got == {r.path: (*[r.path.rsplit("/", 1)[1] if "two.csv" not in r.path else "x"] * 2, r.modificationTime) for r in listed.collect()}
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 3
+
+
 def _batches(spark, folder, frames, start=0):
     """One Parquet file per frame, in order."""
     for k, frame in enumerate(frames, start):
@@ -109,3 +128,22 @@ def test_absences_are_reported_while_they_last(spark, tmp_path):
     for _ in range(2):
         stream_absences(_stream(spark, folder, schema), out, checkpoint)
     assert found() == {("a", 0, 40), ("c", 0, None), ("d", 0, None), ("b", 30, None), ("a", 40, None), ("A", 40, 71)}
+
+
+def test_lines_of_files_taken_together_keep_their_first_file(spark, tmp_path):
+    schema = "source_file string, file_modified_at timestamp, " + ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    start, folder, out, checkpoint = datetime(2025, 1, 1), *(str(tmp_path / x) for x in ("in", "out", "checkpoint"))
+
+    def file(name, day, *lines):
+        return spark.createDataFrame([(name, start + timedelta(days=day), x, None, *[""] * 8) for x in lines], schema)
+
+    def take():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 100).parquet(f"{folder}/*/*.parquet")
+        stream_distinct_lines(stream, out, checkpoint)
+        return sorted((r.product_name, r.first_source_file) for r in spark.read.parquet(out).collect())
+
+    _batches(spark, folder, [file("z", 9, *"abcdefgh"), file("y", 2, *"abcd", " a "), file("x", 2, *"ab"), file("w", 5, *"efcd")])
+    first = [("a", "x"), ("b", "x"), ("c", "y"), ("d", "y"), ("e", "w"), ("f", "w"), ("g", "z"), ("h", "z")]
+    assert take() == first
+    _batches(spark, folder, [file("v", 10, "a", "i"), file("u", 10, "i", "h")], 4)
+    assert take() == [*first, ("i", "u")]

@@ -1,81 +1,54 @@
-"""Alerts on products that deliveries stop listing, kept in state with a timer for each product."""
+"""Alerts on products that deliveries stop listing."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from shelfwise.functions.parsing import trim_spaces
 from shelfwise.streaming.run import run_stream
 
-#: Keyed state with timers needs this store; on large streams it also keeps state out of the heap.
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ABSENCE = "product_name string, last_seen bigint, returned bigint"
-
-
-class AbsenceWatch(StatefulProcessor):
-    """Remembers when a product was last seen, in microseconds, and sets a timer for the end of the allowed span."""
-
-    def __init__(self, allowed_days: int):
-        self.allowed = allowed_days * 86_400_000_000
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.last_seen = handle.getValueState("last_seen", "at bigint")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        times = sorted(set().union(*(batch["seen"].tolist() for batch in rows)))
-        if self.last_seen.exists():
-            before = self.last_seen.get()[0]
-            self.handle.deleteTimer(self._timer(before))
-            times = [before, *(t for t in times if t > before)]
-        self.last_seen.update((times[-1],))
-        self.handle.registerTimer(self._timer(times[-1]))
-        absent = [(key[0], a, b) for a, b in zip(times, times[1:]) if b - a > self.allowed]
-        yield pd.DataFrame(absent, columns=["product_name", "last_seen", "returned"])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        alert = pd.DataFrame({"product_name": [key[0]], "last_seen": [self.last_seen.get()[0]]})
-        yield alert.assign(returned=pd.array([None], dtype="Int64"))
-
-    def _timer(self, seen: int) -> int:
-        """The first whole millisecond after the allowed span."""
-        return (seen + self.allowed) // 1000 + 1
+#: The times at which a batch has seen each product, in microseconds. Those without a return are left to the next batch.
+LAST_SEEN = "product_name string, at bigint, returned bigint, reported boolean, new boolean"
 
 
 def stream_absences(stream: DataFrame, out_dir: str, checkpoint: str, allowed_days: int = 30, trigger: dict | None = None):
     """Report products that no delivery has listed for more than ``allowed_days``, and again when they come back.
 
     A product is a trimmed name, seen when the files that list it landed (``file_modified_at``). The latest landing
-    time is the clock, also where a row has no name. An alert is written once the clock has passed the span, by
-    the time the next batch runs, and a second row follows if the product returns; see :func:`read_absences`.
-    Each task sends a product once per landing time, however many rows list it. Files must arrive in the order of
-    their landing times.
+    time is the clock, also where a row has no name. An alert is written by the batch that moves the clock past the
+    span, and a second row follows if the product returns; see :func:`read_absences`. Files must arrive in the order
+    of their landing times.
+
+    When each product was last seen is a table under ``checkpoint``, which every batch reads and writes anew. It keeps
+    the one before, so a batch that is repeated after a failure starts from the same state.
     """
-    spark = stream.sparkSession
-    seen = stream.select(trim_spaces("product_name").alias("product_name"), "file_modified_at")
-    once = seen.mapInPandas(lambda batches: (batch.drop_duplicates() for batch in batches), seen.schema)
-    # Files may share a landing time: the clock stays a little behind it, so that none counts as late.
-    clocked = once.withWatermark("file_modified_at", "1 millisecond")
-    # The condition names the time, so that Spark applies it after the clock has seen the row.
-    named = clocked.where(F.when(F.col("file_modified_at").isNotNull(), F.coalesce(F.col("product_name") != "", F.lit(False))))
-    absences = (
-        named.select("product_name", F.unix_micros("file_modified_at").alias("seen"), "file_modified_at")
-        .groupBy("product_name")
-        .transformWithStateInPandas(AbsenceWatch(allowed_days), ABSENCE, outputMode="Append", timeMode="EventTime")
-    )
-    writer = absences.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint).outputMode("append")
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, ROCKSDB)
-    try:
-        return run_stream(writer, trigger)
-    finally:
-        spark.conf.set(setting, before) if before else spark.conf.unset(setting)
+    allowed = allowed_days * 86_400_000_000
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark, table = batch.sparkSession, f"{checkpoint}/last_seen/{batch_id % 2}"
+        name = F.nullif(trim_spaces("product_name"), F.lit("")).alias("product_name")
+        landed = batch.where(F.col("file_modified_at").isNotNull())
+        seen = landed.select(name, F.unix_micros("file_modified_at").alias("at"), F.lit(False).alias("reported"), F.lit(False).alias("known"))
+        if batch_id > 0:
+            before = spark.read.schema(LAST_SEEN).parquet(f"{checkpoint}/last_seen/{(batch_id - 1) % 2}").where("returned IS NULL")
+            seen = seen.unionByName(before.select("product_name", "at", "reported", F.lit(True).alias("known")))
+        clock = seen.agg(F.max("at")).first()[0]
+        named = F.col("product_name").isNotNull()
+        # Of the rows without a name, those of the latest landing time stay, as the clock.
+        times = seen.where(named | (F.col("at") == clock)).groupBy("product_name", "at").agg(F.max("reported").alias("reported"), F.max("known").alias("known"))
+        product = Window.partitionBy("product_name")
+        times = times.withColumn("before", F.max(F.when(F.col("known"), F.col("at"))).over(product))
+        times = times.where(F.col("before").isNull() | (F.col("at") >= F.col("before")))
+        spans = times.withColumn("returned", F.lead("at").over(product.orderBy("at")))
+        absent = named & (F.coalesce("returned", F.lit(clock)) - F.col("at") > allowed)
+        new = absent & ~(F.col("returned").isNull() & F.col("reported"))
+        spans.select("product_name", "at", "returned", absent.alias("reported"), new.alias("new")).write.mode("overwrite").parquet(table)
+        alerts = spark.read.schema(LAST_SEEN).parquet(table).where("new").select("product_name", F.col("at").alias("last_seen"), "returned")
+        alerts.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    return run_stream(stream.writeStream.option("checkpointLocation", f"{checkpoint}/files").foreachBatch(process), trigger)
 
 
 def read_absences(spark: SparkSession, out_dir: str) -> DataFrame:

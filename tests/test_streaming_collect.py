@@ -147,3 +147,18 @@ def test_lines_of_files_taken_together_keep_their_first_file(spark, tmp_path):
     assert take() == first
     _batches(spark, folder, [file("v", 10, "a", "i"), file("u", 10, "i", "h")], 4)
     assert take() == [*first, ("i", "u")]
+def test_absences_are_exact_within_and_across_batches(spark, tmp_path):
+    """An absence counts from one microsecond over the span, and is reported once, however files are taken together."""
+    schema, start, days = "product_name string, file_modified_at timestamp", datetime(2025, 1, 1), timedelta(days=30)
+    tick = timedelta(microseconds=1)
+    seen = [("a", 0 * days), ("b", tick), ("c", tick), ("a", days + tick), ("b", days + tick), ("c", 2 * days), ("b", 3 * days)]
+    want = {("a", start, start + days + tick), ("a", start + days + tick, None), ("b", start + days + tick, start + 3 * days), ("c", start + tick, start + 2 * days)}
+    _batches(spark, str(tmp_path / "in"), [spark.createDataFrame([(n, start + at)], schema) for n, at in seen])
+    for files in (1, 3, 100):
+        out = str(tmp_path / f"out{files}")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(f"{tmp_path}/in/*/*.parquet")
+        stream_absences(stream, out, str(tmp_path / f"checkpoint{files}"))
+        assert {tuple(r) for r in read_absences(spark, out).collect()} == want
+        assert spark.read.parquet(out).where("returned IS NULL").groupBy("product_name", "last_seen").count().where("count > 1").isEmpty()
+
+

@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import clock_micros
-from shelfwise.streaming.run import run_stream
+from shelfwise.streaming.run import run_stream, setting
 
 
 def stream_sessions(
-    events: DataFrame, out_dir: str, late_dir: str, checkpoint: str, gap_hours: int = 6, late_after_hours: int = 24, trigger: dict | None = None
+    events: DataFrame,
+    out_dir: str,
+    late_dir: str,
+    checkpoint: str,
+    gap_hours: int = 6,
+    late_after_hours: int = 24,
+    trigger: dict | None = None,
+    state_partitions: int = 24,
 ) -> None:
     """Group a stream of user events into sessions: ``user_id, session_start, session_end, events`` in ``out_dir``.
 
@@ -21,6 +28,9 @@ def stream_sessions(
 
     A session is written, once, when no event can join it any more. The clock for that is the latest ``ts`` seen, also of
     rows without a user: such a row, later than all sessions by a day and the gap, closes them.
+
+    Only open sessions are kept between batches. Each of the ``state_partitions`` that hold them is read and stored
+    with every batch, however little is in it; their number is fixed by the first run on a checkpoint.
     """
     late = F.coalesce(clock_micros("arrived_at") - clock_micros("ts") > late_after_hours * 3_600_000_000, F.lit(False))
     known = F.col("user_id").isNotNull() & F.col("ts").isNotNull()
@@ -34,4 +44,5 @@ def stream_sessions(
     )
     for name, rows, folder in (("late", events.where(late & known), late_dir), ("sessions", sessions.drop("session_window"), out_dir)):
         writer = rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", f"{checkpoint}/{name}")
-        run_stream(writer.outputMode("append"), trigger)
+        with setting(events.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
+            run_stream(writer.outputMode("append"), trigger)

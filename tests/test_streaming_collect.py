@@ -108,6 +108,31 @@ def test_sessions_end_after_the_gap_and_late_events_stay_out(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(late).collect()] == [event(4, 19 * hour, 24 * hour + tick, "late")]
 
 
+def test_open_sessions_take_few_partitions(spark, tmp_path):
+    """Each one costs time with every batch, so their number doesn't follow the session's setting for shuffles."""
+    schema = "user_id long, ts timestamp_ntz, arrived_at timestamp_ntz"
+    at, checkpoint = datetime(2025, 1, 1), str(tmp_path / "checkpoint")
+    _batches(spark, str(tmp_path / "in"), [spark.createDataFrame([(1, at, at)], schema)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        stream_sessions(_stream(spark, str(tmp_path / "in"), schema), str(tmp_path / "out"), str(tmp_path / "late"), checkpoint, state_partitions=3)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([x for x in os.listdir(f"{checkpoint}/sessions/state/0") if x.isdigit()]) == 3
+
+
+def test_day_counts_add_up_without_state(spark, tmp_path):
+    schema, folder, out, checkpoint = "source_file string, collected_at string", *(str(tmp_path / x) for x in ("in", "out", "checkpoint"))
+    files = [[("a", "2025-01-01"), ("a", "2025-01-02"), ("a", "never")], [("b", "2025-01-01")] * 2, [("a", "2025-01-01")]]
+    _batches(spark, folder, [spark.createDataFrame(rows, schema) for rows in files])
+    for _ in range(2):
+        stream_day_counts(_stream(spark, folder, schema), out, checkpoint)
+    assert {(r.window_start.day, r.rows, r.files) for r in read_day_counts(spark, out).collect()} == {(1, 4, 2), (2, 1, 1)}
+    assert not os.path.exists(f"{checkpoint}/state")
+
+
 def test_absences_are_reported_while_they_last(spark, tmp_path):
     schema = "product_name string, file_modified_at timestamp"
     start = datetime(2025, 1, 1)

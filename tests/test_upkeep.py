@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import upkeep
-from shelfwise.operators.cleaning import clean_raw_rows
+from shelfwise.operators.cleaning import clean_raw_rows, clean_rows_by_month
 from shelfwise.operators.layers import replace_months
 from shelfwise.schema import CLEANED_COLUMNS
 from shelfwise.sources.files import read_cleaned, write_partitioned
@@ -58,3 +58,12 @@ def test_withdrawn_months_are_restored_or_empty(spark, sf001, tmp_path):
     for name in ("bad.csv", "bad.csv", "never delivered.csv"):
         upkeep.withdraw_file(spark, path, raw, stored, name)
         assert _rows(read_cleaned(spark, path)) == _rows(good)
+
+
+def test_cleaning_for_month_folders_shuffles_once(spark, sf001, tmp_path):
+    """Copies are removed where the months are written, over the same rows as the plain cleaning."""
+    raw = read_table(spark, sf001, "listing_rows")
+    rows = clean_rows_by_month(raw)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    write_partitioned(rows, str(tmp_path / "layer"), rebalance=False)
+    assert _rows(read_cleaned(spark, str(tmp_path / "layer"))) == _rows(clean_raw_rows(raw))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import trim_spaces
 from shelfwise.operators.raw_reports import quarantine_unparseable_rows
-from shelfwise.schema import RAW_COLUMNS
+from shelfwise.schema import PARSED_FIELDS, RAW_COLUMNS
 from shelfwise.streaming.run import run_stream
 from shelfwise.streaming.sources import new_files, read_new_csv
 
@@ -44,7 +44,9 @@ def stream_quarantine(stream: DataFrame, out_dir: str, checkpoint: str, trigger:
     def process(rows: DataFrame, batch_id: int) -> None:
         quarantine_unparseable_rows(rows).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    return run_stream(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process), trigger)
+    # Chosen before the batches are cut, so that no other column is read from the files.
+    values = stream.select("source_file", *PARSED_FIELDS)
+    return run_stream(values.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process), trigger)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
